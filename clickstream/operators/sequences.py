@@ -38,7 +38,7 @@ def is_success(col: str = "event_type") -> Column:
     return F.col(col) == F.lit(SUCCESS)
 
 
-def sequence_positions(logins: DataFrame, block_seconds: int = 60) -> DataFrame:
+def sequence_positions(logins: DataFrame, block_seconds: int = 60, persist: bool = True) -> DataFrame:
     """Add ``pos``, ``nf``, ``ns`` and ``fail`` to each login (per user, by ``(ts, seq)``)."""
     df = logins.withColumn("fail", F.coalesce(is_fail(), F.lit(False)))
     events = ordered_positions(
@@ -50,7 +50,7 @@ def sequence_positions(logins: DataFrame, block_seconds: int = 60) -> DataFrame:
         counters={"nf": F.col("fail"), "ns": is_success()},
     )
     # every pattern joins the numbered events with themselves several times
-    return events.persist(StorageLevel.MEMORY_AND_DISK)
+    return events.persist(StorageLevel.MEMORY_AND_DISK) if persist else events
 
 
 def _side(events: DataFrame, prefix: str, cols: list[str]) -> DataFrame:
@@ -147,33 +147,15 @@ def nth_later_success(events: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def _anchor_matches(anchors: DataFrame, events: DataFrame) -> DataFrame:
-    """Anchors whose next event is not a fail and that have a later fail.
+def pattern_candidates(events: DataFrame, successes: int = 3) -> DataFrame:
+    """Every (adjacent fail pair, branch) of the full pattern with how far it got.
 
-    ``anchors`` carries ``user_id``, ``_anchor_pos`` and ``_anchor_nf``.
-    """
-    nxt = events.select(
-        F.col("user_id").alias("_n_user"), F.col("pos").alias("_next_pos"), F.col("fail").alias("_next_fail")
-    )
-    later = events.where("fail").select(F.col("user_id").alias("_l_user"), F.col("nf").alias("_later_nf"))
-    with_next = (
-        anchors.join(nxt, [F.col("user_id") == F.col("_n_user"), F.col("_next_pos") == F.col("_anchor_pos") + 1])
-        .where(~F.col("_next_fail"))
-        .drop("_n_user", "_next_pos", "_next_fail")
-    )
-    return with_next.join(
-        later,
-        [F.col("user_id") == F.col("_l_user"), F.col("_later_nf") == F.col("_anchor_nf") + 1],
-        "left_semi",
-    )
-
-
-def full_login_pattern(events: DataFrame, successes: int = 3) -> DataFrame:
-    """fail, next fail, optionally ``successes`` successes, not next fail, later a fail.
-
-    Branch 0 skips the optional step and anchors at the second fail B;
-    branch ``successes`` anchors at the ``successes``-th success after B.
-    One row per matching branch.
+    Branch 0 anchors at the second fail B; branch ``successes`` at the
+    ``successes``-th success after B (null while there is none).  Columns:
+    the pair's ``user_id, first_seq, last_seq, first_fail_time,
+    last_fail_time, first_pos``, ``branch``, ``anchor_pos``, ``next_fail``
+    (null when the anchor has no next event yet), ``later_seq`` (the first
+    fail after the anchor) and ``matched`` / ``decided`` flags.
     """
     pairs = _adjacent_pairs(events)
     base = [
@@ -182,10 +164,11 @@ def full_login_pattern(events: DataFrame, successes: int = 3) -> DataFrame:
         F.col("b_seq").alias("last_seq"),
         F.unix_seconds("a_ts").alias("first_fail_time"),
         F.unix_seconds("b_ts").alias("last_fail_time"),
+        F.col("a_pos").alias("first_pos"),
     ]
-    skip = pairs.select(*base, F.col("b_pos").alias("_anchor_pos"), F.col("b_nf").alias("_anchor_nf"))
-    branch0 = _anchor_matches(skip, events).withColumn("branch", F.lit(0))
-
+    skip = pairs.select(
+        *base, F.lit(0).alias("branch"), F.col("b_pos").alias("anchor_pos"), F.col("b_nf").alias("_anchor_nf")
+    )
     succ = events.where(is_success()).select(
         F.col("user_id").alias("_s_user"),
         F.col("ns").alias("_s_ns"),
@@ -193,15 +176,51 @@ def full_login_pattern(events: DataFrame, successes: int = 3) -> DataFrame:
         F.col("nf").alias("_s_nf"),
     )
     with_s = pairs.join(
-        succ, [F.col("user_id") == F.col("_s_user"), F.col("_s_ns") == F.col("b_ns") + successes]
-    ).drop("_s_user")
-    taken = with_s.select(*base, F.col("_s_pos").alias("_anchor_pos"), F.col("_s_nf").alias("_anchor_nf"))
-    branch_n = _anchor_matches(taken, events).withColumn("branch", F.lit(successes))
-
-    cols = ["user_id", "first_seq", "branch", "last_seq", "first_fail_time", "last_fail_time"]
-    return (
-        branch0.select(*cols)
-        .unionByName(branch_n.select(*cols))
-        .withColumn("branch", F.col("branch").cast("int"))
-        .withColumn("warn_msg", F.lit(LOGIN_WARNING))
+        succ, [F.col("user_id") == F.col("_s_user"), F.col("_s_ns") == F.col("b_ns") + successes], "left"
+    )
+    taken = with_s.select(
+        *base, F.lit(successes).alias("branch"), F.col("_s_pos").alias("anchor_pos"), F.col("_s_nf").alias("_anchor_nf")
     )
+    cands = skip.unionByName(taken)
+    nxt = events.select(
+        F.col("user_id").alias("_n_user"), F.col("pos").alias("_next_pos"), F.col("fail").alias("next_fail")
+    )
+    later = events.where("fail").select(
+        F.col("user_id").alias("_l_user"), F.col("nf").alias("_later_nf"), F.col("seq").alias("later_seq")
+    )
+    out = cands.join(
+        nxt, [F.col("user_id") == F.col("_n_user"), F.col("_next_pos") == F.col("anchor_pos") + 1], "left"
+    ).join(later, [F.col("user_id") == F.col("_l_user"), F.col("_later_nf") == F.col("_anchor_nf") + 1], "left")
+    matched = F.col("anchor_pos").isNotNull() & (F.col("next_fail") == F.lit(False)) & F.col("later_seq").isNotNull()
+    decided = F.col("anchor_pos").isNotNull() & F.col("next_fail").isNotNull() & (
+        F.col("next_fail") | F.col("later_seq").isNotNull()
+    )
+    return out.select(
+        "user_id",
+        "first_seq",
+        "last_seq",
+        "first_fail_time",
+        "last_fail_time",
+        "first_pos",
+        F.col("branch").cast("int").alias("branch"),
+        "anchor_pos",
+        "next_fail",
+        "later_seq",
+        F.coalesce(matched, F.lit(False)).alias("matched"),
+        F.coalesce(decided, F.lit(False)).alias("decided"),
+    )
+
+
+FULL_PATTERN_COLUMNS = ["user_id", "first_seq", "branch", "last_seq", "first_fail_time", "last_fail_time", "warn_msg"]
+
+
+def full_login_pattern(events: DataFrame, successes: int = 3) -> DataFrame:
+    """fail, next fail, optionally ``successes`` successes, not next fail, later a fail.
+
+    Branch 0 skips the optional step and anchors at the second fail B;
+    branch ``successes`` anchors at the ``successes``-th success after B.
+    A branch matches when the event right after its anchor is not a fail
+    and a fail comes later.  One row per matching branch.
+    """
+    cands = pattern_candidates(events, successes).where("matched")
+    return cands.withColumn("warn_msg", F.lit(LOGIN_WARNING)).select(*FULL_PATTERN_COLUMNS)
