@@ -193,6 +193,26 @@ def page_leaderboard(
     )
 
 
+def hot_pages_topn_revisions(
+    spark: SparkSession,
+    data_dir: str,
+    top_n: int = 3,
+    delay_ms: int = 1_000,
+    lateness_ms: int = 60_000,
+    size_ms: int = PAGE_SIZE_MS,
+    slide_ms: int = PAGE_SLIDE_MS,
+) -> DataFrame:
+    """Every ranking a page window emits: at close, then once per accepted late request.
+
+    ``window_end, revision, rank, url, cnt``; revision 0 is the ranking at
+    window close, revision k the one after the k-th accepted late request.
+    """
+    from clickstream.operators.revisions import ranking_revisions
+
+    rows = late.with_watermark_before(ingest_access_log(spark, data_dir), delay_ms)
+    return ranking_revisions(rows, "url", "string", top_n, size_ms, slide_ms, lateness_ms)
+
+
 # ---------------------------------------------------------------- visitors
 
 def _pv_users(spark: SparkSession, data_dir: str) -> DataFrame:
