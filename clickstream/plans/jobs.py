@@ -20,9 +20,9 @@ from clickstream.operators import lateness as late
 from clickstream.operators import sequences as seqs
 from clickstream.operators import visitors as vis
 from clickstream.operators.ranking import window_topn
+from clickstream.operators.revisions import ranking_revisions
 from clickstream.operators.running import keyed_running_sum as _keyed_running_sum
-from clickstream.operators.windows import HOUR_MS, sliding_window_counts, tumbling_window_counts
-from clickstream.sources import ingest
+from clickstream.operators.windows import HOUR_MS, sliding_window_counts, tumbling_end, tumbling_window_counts
 from clickstream.sources import tables as src
 from clickstream.sources.topic import captured_messages
 
@@ -145,8 +145,6 @@ def hourly_page_views(spark: SparkSession, data_dir: str, size_ms: int = HOUR_MS
 def behavior_mix_by_hour(spark: SparkSession, data_dir: str, size_ms: int = HOUR_MS) -> DataFrame:
     """Messages and distinct users per hour and behaviour value, spelled as parsed."""
     rows = ingest_user_behavior(spark, data_dir).withColumn("ms", F.unix_millis("ts"))
-    from clickstream.operators.windows import tumbling_end
-
     return rows.groupBy(tumbling_end("ms", size_ms).alias("window_end"), "behavior").agg(
         F.count(F.lit(1)).alias("cnt"), F.count_distinct("user_id").alias("users")
     )
@@ -207,8 +205,6 @@ def hot_pages_topn_revisions(
     ``window_end, revision, rank, url, cnt``; revision 0 is the ranking at
     window close, revision k the one after the k-th accepted late request.
     """
-    from clickstream.operators.revisions import ranking_revisions
-
     rows = late.with_watermark_before(ingest_access_log(spark, data_dir), delay_ms)
     return ranking_revisions(rows, "url", "string", top_n, size_ms, slide_ms, lateness_ms)
 
@@ -381,5 +377,3 @@ def rejects(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Rejected rows (``seq`` and the raw text) of raw table ``name``."""
     return src.parsed_input(spark, data_dir, name).rejects
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "DataFrame", "SparkSession", "F", "ingest"}]
