@@ -14,10 +14,22 @@ from pyspark.sql import functions as F
 MS_PER_DAY = 86_400_000
 
 # An integer field: optional spaces, an optional sign, ASCII digits, optional spaces.
-_INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INTEGER_FIELD = r" *[+-]?[0-9]+ *"
+_INTEGER_PATTERN = rf"^{INTEGER_FIELD}\z"
+# Any field of a comma-separated line.
+TEXT_FIELD = r"[^,]*"
 
 # Log time: day/month/year:hour:minute:second, one or two digits except the year.
-_LOG_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_LOG_TIME_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
+
+
+def line_shape(fields: list[str], sep: str = ",") -> str:
+    """A pattern for a whole line: these fields in order, then any further fields.
+
+    One match of this pattern validates every field's form at once, which is
+    far cheaper than a pattern per field.
+    """
+    return "(?s)^" + _regex_literal(sep).join(fields) + "(" + _regex_literal(sep) + ".*)?\\z"
 
 
 def split_fields(line: Column | str, sep: str) -> Column:
@@ -31,6 +43,11 @@ def field(parts: Column, index: int) -> Column:
     return F.get(parts, index)
 
 
+def integer_field(text: Column, type_name: str = "bigint") -> Column:
+    """An integer field already known to have integer form; null when it overflows ``type_name``."""
+    return F.trim(text).try_cast(type_name)
+
+
 def strict_integer(text: Column, type_name: str = "bigint") -> Column:
     """Parse an integer field strictly.
 
@@ -46,8 +63,8 @@ def parse_log_time(text: Column) -> Column:
 
     Hour must be 0-23 and minute and second 0-59; the date must exist.
     """
-    parts = [F.regexp_extract(text, _LOG_TIME_PATTERN, i).cast("int") for i in range(1, 7)]
-    day, month, year, hour, minute, second = parts
+    parts = F.split(text, "[/:]", -1)
+    day, month, year, hour, minute, second = [F.get(parts, i).cast("int") for i in range(6)]
     ok = text.rlike(_LOG_TIME_PATTERN) & (hour <= 23) & (minute <= 59) & (second <= 59)
     return F.when(
         ok, F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))

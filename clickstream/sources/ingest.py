@@ -15,13 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstream.functions.fields import (
+    INTEGER_FIELD as INT,
+    TEXT_FIELD as TEXT,
     epoch_to_event_time,
     field,
+    integer_field,
+    line_shape,
     parse_log_time,
     split_fields,
-    strict_integer,
 )
 
+# Line shapes: integer fields where the record has numbers, then any extra fields.
+BEHAVIOR_SHAPE = line_shape([INT, INT, INT, TEXT, INT])
+CLICK_SHAPE = line_shape([INT, INT, TEXT, TEXT, INT])
+LOGIN_SHAPE = line_shape([INT, TEXT, TEXT, INT])
+
 BEHAVIOR_COLUMNS = ["seq", "user_id", "item_id", "category_id", "behavior", "ts"]
 ACCESS_COLUMNS = ["seq", "ip", "user_id", "ts", "method", "url"]
 CLICK_COLUMNS = ["seq", "user_id", "ad_id", "province", "city", "ts"]
@@ -38,7 +46,7 @@ class Parsed:
 
 
 def _split(tagged: DataFrame, ok: Column, columns: list[str], raw: str, strict: bool, what: str) -> Parsed:
-    tagged = tagged.withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    tagged = tagged.withColumn("_ok", F.coalesce(ok, F.lit(False))).drop("_shape")
     if strict:
         tagged = tagged.withColumn(
             "_ok",
@@ -62,15 +70,15 @@ def parse_user_behavior(msgs: DataFrame, value_col: str = "value", strict: bool
     tagged = msgs.select(
         "seq",
         F.col(value_col),
-        strict_integer(field(parts, 0)).alias("user_id"),
-        strict_integer(field(parts, 1)).alias("item_id"),
-        strict_integer(field(parts, 2), "int").alias("category_id"),
+        F.col(value_col).rlike(BEHAVIOR_SHAPE).alias("_shape"),
+        integer_field(field(parts, 0)).alias("user_id"),
+        integer_field(field(parts, 1)).alias("item_id"),
+        integer_field(field(parts, 2), "int").alias("category_id"),
         field(parts, 3).alias("behavior"),
-        strict_integer(field(parts, 4)).alias("_secs"),
+        integer_field(field(parts, 4)).alias("_secs"),
     ).withColumn("ts", epoch_to_event_time(F.col("_secs")))
     ok = (
-        F.col(value_col).isNotNull()
-        & (F.size(parts) >= 5)
+        F.col("_shape")
         & F.col("user_id").isNotNull()
         & F.col("item_id").isNotNull()
         & F.col("category_id").isNotNull()
@@ -111,15 +119,15 @@ def parse_ad_clicks(lines: DataFrame, line_col: str = "line", strict: bool = Fal
     tagged = lines.select(
         "seq",
         F.col(line_col),
-        strict_integer(field(parts, 0)).alias("user_id"),
-        strict_integer(field(parts, 1)).alias("ad_id"),
+        F.col(line_col).rlike(CLICK_SHAPE).alias("_shape"),
+        integer_field(field(parts, 0)).alias("user_id"),
+        integer_field(field(parts, 1)).alias("ad_id"),
         field(parts, 2).alias("province"),
         field(parts, 3).alias("city"),
-        strict_integer(field(parts, 4)).alias("_secs"),
+        integer_field(field(parts, 4)).alias("_secs"),
     ).withColumn("ts", epoch_to_event_time(F.col("_secs")))
     ok = (
-        F.col(line_col).isNotNull()
-        & (F.size(parts) >= 5)
+        F.col("_shape")
         & F.col("user_id").isNotNull()
         & F.col("ad_id").isNotNull()
         & F.col("ts").isNotNull()
@@ -137,14 +145,14 @@ def parse_logins(lines: DataFrame, line_col: str = "line", strict: bool = False)
     tagged = lines.select(
         "seq",
         F.col(line_col),
-        strict_integer(field(parts, 0)).alias("user_id"),
+        F.col(line_col).rlike(LOGIN_SHAPE).alias("_shape"),
+        integer_field(field(parts, 0)).alias("user_id"),
         field(parts, 1).alias("ip"),
         field(parts, 2).alias("event_type"),
-        strict_integer(field(parts, 3)).alias("_secs"),
+        integer_field(field(parts, 3)).alias("_secs"),
     ).withColumn("ts", epoch_to_event_time(F.col("_secs")))
     ok = (
-        F.col(line_col).isNotNull()
-        & (F.size(parts) >= 4)
+        F.col("_shape")
         & F.col("user_id").isNotNull()
         & F.col("ts").isNotNull()
     )
