@@ -17,31 +17,12 @@ BITMAP_BITS = 1 << 29
 HASH_MULTIPLIER = 61
 
 
-# Decimal text of a bigint: at most 19 digits and a sign.
-MAX_ID_CHARS = 20
-
-
 def bloom_offset(user_id: Column | str, bits: int = BITMAP_BITS, multiplier: int = HASH_MULTIPLIER) -> Column:
-    """Bit offset of ``user_id`` in a ``bits``-bit bitmap (``bits`` a power of two).
-
-    The fold is expanded into its closed form, ``sum(c_i * m^(L-i)) mod
-    bits`` over the ``L`` characters, with the powers reduced mod ``bits``;
-    each term stays below 2^36, so the sum of at most 20 fits a bigint.  The
-    closed form is a plain arithmetic expression, so it compiles into the
-    surrounding code instead of running a lambda per character.
-    """
+    """Bit offset of ``user_id`` in a ``bits``-bit bitmap (``bits`` a power of two)."""
     col = F.col(user_id) if isinstance(user_id, str) else user_id
-    text = col.cast("string")
-    length = F.length(text)
-    powers = F.array(*[F.lit(pow(multiplier, k, bits)).cast("bigint") for k in range(MAX_ID_CHARS)])
-    terms = [
-        F.when(
-            F.lit(i) <= length,
-            F.ascii(F.substring(text, i, 1)).cast("bigint") * F.element_at(powers, (length - F.lit(i) + 1).cast("int")),
-        ).otherwise(F.lit(0).cast("bigint"))
-        for i in range(1, MAX_ID_CHARS + 1)
-    ]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return F.pmod(total, F.lit(bits).cast("bigint"))
+    chars = F.split(col.cast("string"), "")
+    return F.aggregate(
+        chars,
+        F.lit(0).cast("bigint"),
+        lambda h, c: F.pmod(h * F.lit(multiplier) + F.ascii(c).cast("bigint"), F.lit(bits).cast("bigint")),
+    )
