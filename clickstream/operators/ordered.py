@@ -9,11 +9,12 @@ values in two levels instead:
    (a range of ``seq`` or of event seconds), and aggregate each block with
    a partial + final hash aggregate;
 2. take an exclusive prefix over the block totals of each partition (one
-   small row per block), join it back on ``(partition, block)``, and finish
-   with a window over ``(partition, block)`` only.
+   small row per block) -- itself in levels of super blocks -- join it back
+   on ``(partition, block)``, and finish with a window over
+   ``(partition, block)`` only.
 
-No task ever holds more than one block of one partition, plus the block
-totals of one partition.  Blocks must be contiguous in the order: a block
+No task ever holds more than one block of one partition, plus a bounded
+number of block totals.  Blocks must be contiguous in the order: a block
 column must never decrease as the order key increases.
 """
 
@@ -48,24 +49,42 @@ def running_max(
     partition: Sequence[str] = (),
     inclusive: bool = False,
     block: Column | None = None,
+    fanout: int = 4096,
+    levels: int = 1,
+    _depth: int = 0,
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` among earlier rows in ``order``.
 
     ``inclusive`` also counts the row itself.  Rows with no earlier row get
-    null.  ``order`` must be unique within a partition.
+    null.  ``order`` must be unique within a partition.  The prefix over the
+    block maxima is itself taken in ``levels`` further levels of ``fanout``
+    blocks each, so even a global maximum (no partition) never sends more
+    than a few thousand block rows to one task.
     """
     part = list(partition)
+    blk_col, max_col, before_col = f"_blk{_depth}", f"_blk_max{_depth}", f"_before{_depth}"
     blk = block if block is not None else seq_block(order)
-    tagged = df.withColumn("_blk", blk)
-    blocks = tagged.groupBy(*part, "_blk").agg(F.max(value).alias("_blk_max"))
-    w_blocks = Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(*part, "_blk", F.max("_blk_max").over(w_blocks).alias("_before"))
-    joined = tagged.join(blocks, [*part, "_blk"])
+    tagged = df.withColumn(blk_col, blk)
+    blocks = tagged.groupBy(*part, blk_col).agg(F.max(value).alias(max_col))
+    if levels > 0:
+        blocks = running_max(
+            blocks,
+            max_col,
+            before_col,
+            order=blk_col,
+            partition=part,
+            block=F.floor(F.col(blk_col) / F.lit(fanout)),
+            fanout=fanout,
+            levels=levels - 1,
+            _depth=_depth + 1,
+        ).select(*part, blk_col, before_col)
+    else:
+        w_blocks = Window.partitionBy(*part).orderBy(blk_col).rowsBetween(Window.unboundedPreceding, -1)
+        blocks = blocks.select(*part, blk_col, F.max(max_col).over(w_blocks).alias(before_col))
+    joined = tagged.join(blocks, [*part, blk_col])
     end = 0 if inclusive else -1
-    w_rows = Window.partitionBy(*part, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, end)
-    return joined.withColumn(out, F.greatest(F.col("_before"), F.max(value).over(w_rows))).drop(
-        "_blk", "_before"
-    )
+    w_rows = Window.partitionBy(*part, blk_col).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+    return joined.withColumn(out, F.greatest(F.col(before_col), F.max(value).over(w_rows))).drop(blk_col, before_col)
 
 
 def ordered_positions(
@@ -77,6 +96,8 @@ def ordered_positions(
     position: str | None = "pos",
     counters: Mapping[str, Column] | None = None,
     sums: Mapping[str, str] | None = None,
+    fanout: int = 4096,
+    levels: int = 1,
 ) -> DataFrame:
     """Number rows and keep running counts within each partition.
 
@@ -84,7 +105,9 @@ def ordered_positions(
     the running number of rows where the predicate holds, and for each
     ``sums`` entry ``out -> column`` the running sum of the column's
     non-null values (null while there are none).  All values include the
-    current row.  ``order`` must be unique within a partition.
+    current row.  ``order`` must be unique within a partition.  The prefix
+    over block totals is taken in ``levels`` further levels of ``fanout``
+    blocks (see :func:`exclusive_prefix_sums`).
     """
     part = list(partition)
     counters = dict(counters or {})
@@ -97,15 +120,11 @@ def ordered_positions(
     for name, col in sums.items():
         aggs += [F.sum(col).alias(f"_s_{name}"), F.count(col).alias(f"_k_{name}")]
     blocks = tagged.groupBy(*part, "_blk").agg(*aggs)
-    w_blocks = Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = [F.coalesce(F.sum("_n").over(w_blocks), F.lit(0)).alias("_o_n")]
-    offsets += [F.coalesce(F.sum(f"_c_{n}").over(w_blocks), F.lit(0)).alias(f"_o_c_{n}") for n in counters]
+    totals = ["_n"] + [f"_c_{n}" for n in counters]
     for name in sums:
-        offsets += [
-            F.coalesce(F.sum(f"_s_{name}").over(w_blocks), F.lit(0)).alias(f"_o_s_{name}"),
-            F.coalesce(F.sum(f"_k_{name}").over(w_blocks), F.lit(0)).alias(f"_o_k_{name}"),
-        ]
-    blocks = blocks.select(*part, "_blk", *offsets)
+        totals += [f"_s_{name}", f"_k_{name}"]
+    prefix = exclusive_prefix_sums(blocks, part, "_blk", totals, fanout=fanout, levels=levels)
+    blocks = prefix.select(*part, "_blk", *[f"_o{c}" for c in totals])
     joined = tagged.join(blocks, [*part, "_blk"])
     w_rows = Window.partitionBy(*part, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     cols = []
@@ -123,6 +142,42 @@ def ordered_positions(
     return joined.select(*keep, *cols)
 
 
+def exclusive_prefix_sums(
+    blocks: DataFrame,
+    partition: Sequence[str],
+    block: str,
+    columns: Sequence[str],
+    *,
+    fanout: int = 4096,
+    levels: int = 1,
+    _depth: int = 0,
+) -> DataFrame:
+    """Per block, the sums of ``columns`` over all earlier blocks of its partition.
+
+    Returns ``partition..., block, _o<column>...`` (0 where there is none).
+    With ``levels > 0`` blocks are grouped ``fanout`` at a time into super
+    blocks whose own prefix is computed the same way, so no task sees more
+    than ``fanout`` block rows of one partition.
+    """
+    part = list(partition)
+    if levels <= 0:
+        w = Window.partitionBy(*part).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+        return blocks.select(
+            *part, block, *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"_o{c}") for c in columns]
+        )
+    sup = f"_sup{_depth}"
+    tagged = blocks.withColumn(sup, F.floor(F.col(block) / F.lit(fanout)))
+    sup_totals = tagged.groupBy(*part, sup).agg(*[F.sum(c).alias(c) for c in columns])
+    sup_prefix = exclusive_prefix_sums(sup_totals, part, sup, columns, fanout=fanout, levels=levels - 1, _depth=_depth + 1)
+    joined = tagged.join(sup_prefix, [*part, sup])
+    w = Window.partitionBy(*part, sup).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    return joined.select(
+        *part,
+        block,
+        *[(F.col(f"_o{c}") + F.coalesce(F.sum(c).over(w), F.lit(0))).alias(f"_o{c}") for c in columns],
+    )
+
+
 def dense_positions(df: DataFrame, block_cols: Sequence[str], order: str, out: str) -> DataFrame:
     """Number all rows 1, 2, ... by ``(block_cols..., order)``.
 

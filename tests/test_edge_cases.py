@@ -199,3 +199,28 @@ def test_empty_input_keeps_schema(spark):
 def test_format_window_end(spark):
     got = spark.range(1).select(format_window_end(F.lit(1709514005000)).alias("s")).first().s
     assert got == "2024-03-04 01:00:05.0"
+
+
+def test_positions_with_small_super_blocks(spark):
+    from clickstream.operators.ordered import ordered_positions, running_max, seq_block
+
+    rows = [(i, i % 2, (i * 37) % 101) for i in range(1, 300)]
+    df = spark.createDataFrame(rows, "seq bigint, key bigint, value bigint")
+    got = ordered_positions(
+        df, ["key"], ["seq"], seq_block("seq", 3), position="pos", sums={"total": "value"}, fanout=2, levels=3
+    )
+    pos, total, expect_pos, expect_total = {}, {}, {}, {}
+    for r in got.collect():
+        pos[r.seq], total[r.seq] = r.pos, r.total
+    counts, sums = {}, {}
+    for seq, key, value in rows:
+        counts[key] = counts.get(key, 0) + 1
+        sums[key] = sums.get(key, 0) + value
+        expect_pos[seq], expect_total[seq] = counts[key], sums[key]
+    assert (pos, total) == (expect_pos, expect_total)
+    prior = {r.seq: r.m for r in running_max(df, "value", "m", block=seq_block("seq", 3), fanout=2, levels=3).collect()}
+    best, expect_prior = None, {}
+    for seq, _, value in rows:
+        expect_prior[seq] = best
+        best = value if best is None else max(best, value)
+    assert prior == expect_prior
