@@ -10,6 +10,7 @@ for pages, a cap of 100 clicks per user, ad and day, and so on.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from clickstream.operators.revisions import ranking_revisions
 from clickstream.operators.running import keyed_running_sum as _keyed_running_sum
 from clickstream.operators.windows import HOUR_MS, sliding_window_counts, tumbling_end, tumbling_window_counts
 from clickstream.sources import tables as src
+from clickstream.sources.sinks import VersionedTable
 from clickstream.sources.topic import captured_messages
 
 PAGE_VIEW = "pv"
@@ -244,6 +246,18 @@ def approx_hourly_uv(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> D
     return vis.approx_distinct_count(_pv_users(spark, data_dir), rsd=rsd)
 
 
+def update_count_store(spark: SparkSession, data_dir: str, store_root: str) -> str:
+    """Merge this run's hourly bitmap counts into a versioned count store; returns the new version's path.
+
+    The store's first version is seeded from ``uv_count_store`` of
+    ``data_dir`` when the store is empty.  Each run writes a new version, so
+    rerunning with the same input yields the same table.
+    """
+    table = VersionedTable(spark, store_root)
+    current = table.read()
+    return table.write(window_count_upsert(spark, data_dir, current))
+
+
 def window_count_upsert(spark: SparkSession, data_dir: str, store: DataFrame | None = None) -> DataFrame:
     """The count store after merging this run's hourly bitmap counts into it.
 
@@ -280,6 +294,25 @@ def ad_clicks_by_province(
     return counts.select(format_window_end("window_end").alias("window_end"), "province", "cnt")
 
 
+def click_cap_outputs(
+    spark: SparkSession,
+    data_dir: str,
+    max_count: int = clk.DEFAULT_MAX_COUNT,
+    size_ms: int = AD_SIZE_MS,
+    slide_ms: int = AD_SLIDE_MS,
+) -> dict[str, DataFrame]:
+    """The click cap's separate outputs from one labelling: labels, passed clicks, warnings, province counts."""
+    labelled = clk.label_clicks(ingest_ad_clicks(spark, data_dir), max_count).persist(StorageLevel.MEMORY_AND_DISK)
+    passed = clk.passed_clicks(labelled)
+    counts = sliding_window_counts(passed.withColumn("ms", F.unix_millis("ts")), ["province"], "ms", size_ms, slide_ms)
+    return {
+        "labels": labelled.select("seq", "user_id", "ad_id", "day", "click_no", "status"),
+        "passed": passed.select("seq", "user_id", "ad_id", "province", "city", "ts", "day"),
+        "warnings": clk.blacklist_warnings(labelled, max_count),
+        "province_counts": counts.select(format_window_end("window_end").alias("window_end"), "province", "cnt"),
+    }
+
+
 def click_cap_daily_summary(spark: SparkSession, data_dir: str, max_count: int = clk.DEFAULT_MAX_COUNT) -> DataFrame:
     return clk.daily_summary(clk.label_clicks(ingest_ad_clicks(spark, data_dir), max_count))
 

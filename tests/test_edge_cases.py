@@ -224,3 +224,26 @@ def test_positions_with_small_super_blocks(spark):
         expect_prior[seq] = best
         best = value if best is None else max(best, value)
     assert prior == expect_prior
+
+
+def test_count_store_rerun_is_idempotent(spark, small_dir, tmp_path):
+    from clickstream.plans import jobs
+    from clickstream.sources.sinks import VersionedTable
+
+    root = str(tmp_path / "store")
+    first = jobs.update_count_store(spark, small_dir, root)
+    second = jobs.update_count_store(spark, small_dir, root)
+    assert first != second
+    a = sorted(tuple(r) for r in spark.read.parquet(first).collect())
+    b = sorted(tuple(r) for r in spark.read.parquet(second).collect())
+    assert a == b
+    assert VersionedTable(spark, root).versions() == [1, 2]
+
+
+def test_click_cap_outputs_agree(spark, small_dir):
+    from clickstream.plans import jobs
+
+    out = jobs.click_cap_outputs(spark, small_dir)
+    labels = out["labels"]
+    assert out["passed"].count() == labels.where("status = 'pass'").count()
+    assert out["warnings"].count() == labels.where("status = 'warn'").count()
