@@ -102,13 +102,20 @@ def format_window_end(end_ms: Column | str) -> Column:
     ms = F.col(end_ms) if isinstance(end_ms, str) else end_ms
     day = F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
     in_day = F.pmod(ms, F.lit(MS_PER_DAY))
-    return F.format_string(
-        "%s %02d:%02d:%02d.%d",
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("int").cast("string"), 2, "0")
+
+    return F.concat(
         day.cast("string"),
-        (in_day / 3_600_000).cast("int"),
-        ((in_day / 60_000) % 60).cast("int"),
-        ((in_day / 1000) % 60).cast("int"),
-        ((in_day % 1000) / 100).cast("int"),
+        F.lit(" "),
+        two(F.floor(in_day / 3_600_000)),
+        F.lit(":"),
+        two(F.floor(in_day / 60_000) % 60),
+        F.lit(":"),
+        two(F.floor(in_day / 1000) % 60),
+        F.lit("."),
+        F.floor((in_day % 1000) / 100).cast("int").cast("string"),
     )
 
 
