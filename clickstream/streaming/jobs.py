@@ -3,9 +3,10 @@
 Each ``*_stream`` function replays one raw table of ``data_dir`` as a file
 stream in arrival order (``chunks`` micro-batches), runs the continuous job
 to the end of the input with a checkpoint under the session's checkpoint
-folder, and returns the job's output table.  The same job objects run
-against a live source: build them with :func:`topn_job` and friends and
-pass ``job.process`` to ``foreachBatch``.
+folder, and returns the job's output table.  Against a live source, build
+the step from :mod:`clickstream.streaming.steps`, wrap it in a
+:class:`~clickstream.streaming.micro_batch.MicroBatchJob` and pass
+``job.process`` to ``foreachBatch``.
 """
 
 from __future__ import annotations
