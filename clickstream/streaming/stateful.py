@@ -3,9 +3,9 @@
 The running total needs per-key state but no global watermark, so it uses
 Spark's own checkpointed state and an exactly-once file sink.  Within a
 micro-batch a key's rows are sorted by ``seq``; batches arrive in ``seq``
-order, so the totals never depend on how the stream is split.  A key's rows of one batch are bounded by the batch size
-(``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``), never by the key's
-whole history.
+order, so the totals never depend on how the stream is split.  A key's rows
+of one batch are bounded by the batch size (``maxFilesPerTrigger`` /
+``maxOffsetsPerTrigger``), never by the key's whole history.
 """
 
 from __future__ import annotations

@@ -18,6 +18,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -26,6 +27,14 @@ def spark():
     yield session
 
 
+@pytest.fixture(autouse=True)
+def _release_cached_frames(request):
+    yield
+    # jobs cache frames they reuse within one query; free them between tests
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def test_data_dir():
     return os.environ["TEST_DATA_DIR"]
