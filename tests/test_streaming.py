@@ -15,7 +15,7 @@ from compare import diff
 
 
 @pytest.mark.parametrize("name", sorted(STREAM_ORACLE_SQL))
-def test_stream_equals_reference(spark, small_dir, name):
+def test_stream_equals_reference_sql(spark, small_dir, name):
     assert diff(getattr(jobs, name)(spark, small_dir), small_dir, STREAM_ORACLE_SQL[name]) is None
 
 
