@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstream.llm import near_duplicates, packing, rendezvous
+from clickstream.llm import near_duplicates, packing, rendezvous, token_fertility, toxicity
+from clickstream.llm.graphs import materialized
 from clickstream.sources.tables import read_table
 
 SHARDS = 40
+TOXIC_SCORE = 0.3
 
 
 def tokenizer_file(name: str) -> str:
@@ -44,3 +46,37 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sharded = rendezvous.into_shards(docs, "doc_id", dict.fromkeys(range(SHARDS), 1.0))
     return sharded.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each document and whether the token fertility rules keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    measures = materialized(
+        docs.select(
+            F.col("doc_id").cast("long"),
+            token_fertility.language_of(F.col("lang")).alias("language"),
+            token_fertility.measured(F.col("text"), tokenizer_file("piece_bpe_32k.model")).alias("m"),
+        )
+    )
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = token_fertility.judged(measures, token_fertility.language_bands(measures))
+    return judged.select("doc_id", *[f"m.{c}" for c in counts], "base_failed", "kept", "m.chars_per_token", "m.byte_share", "m.entropy")
+
+
+def held_out(doc_id: Column) -> Column:
+    """Documents whose labels are never learned from."""
+    return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(4)) == 2
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel | None:
+    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    return toxicity.train(docs.select("doc_id", "text").join(known, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether it reaches 0.3."""
+    docs = read_table(spark, data_dir, "documents").select(F.col("doc_id").cast("long"), "text")
+    model = toxicity_model(docs, read_table(spark, data_dir, "labels"))
+    return toxicity.scored(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    )
