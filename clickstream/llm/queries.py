@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstream.llm import near_duplicates, packing, rendezvous, token_fertility, toxicity
+from clickstream.llm import licences, line_dedup, near_duplicates, packing, rendezvous, sentencepiece_scan, token_fertility, toxicity
 from clickstream.llm.graphs import materialized
 from clickstream.sources.tables import read_table
 
@@ -80,3 +80,34 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.scored(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once lines that repeat an earlier line are gone."""
+    left = line_dedup.without_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    text = F.coalesce("text", F.lit(""))
+    return left.select(
+        "doc_id",
+        F.length(text).cast("long").alias("n_chars"),
+        F.size(F.split(text, "\n")).cast("long").alias("n_lines"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+    )
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paragraph that reads like a licence notice, with its licence family."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return licences.licence_notices(docs, licences.train(docs)).drop("text")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens, and whether they read back as its text."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    ids = sentencepiece_scan.encoded(read_table(spark, data_dir, "documents"), model)
+    back = sentencepiece_scan.decoded(F.col("ids"), model)
+    return ids.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+        (F.crc32(back.cast("binary")) == F.col("text_crc32")).alias("reads_back"),
+    )
