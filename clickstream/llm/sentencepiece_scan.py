@@ -226,11 +226,11 @@ def encoded(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS) -> Data
         .applyInArrow(scan, "doc_id long, text_crc32 long, chunk int, entry_token string, entry_reach int, exit_token string, exit_reach int")
     )
     parts = chunks.join(states, key).select(
-        *key, traced("left", "body", "right", "entry_token", "entry_reach", "exit_token", "exit_reach").alias("ids")
+        *key, traced.asNondeterministic()("left", "body", "right", "entry_token", "entry_reach", "exit_token", "exit_reach").alias("ids")
     )
     joined = parts.groupBy("doc_id", "text_crc32").agg(F.sort_array(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
     ids = F.unhex(F.array_join(F.transform("parts", lambda p: F.hex(p["ids"])), ""))
-    short = rows.where(~is_long).select("doc_id", "text_crc32", whole("text").alias("ids"))
+    short = rows.where(~is_long).select("doc_id", "text_crc32", whole.asNondeterministic()("text").alias("ids"))
     return short.unionByName(joined.select("doc_id", "text_crc32", ids.alias("ids")))
 
 

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from clickstream.llm.graphs import materialized
+
 # Half width of a band in standard deviations, estimated from quartiles.
 BAND_WIDTH = 4.5
 # How far the share of single-byte tokens may lie above the language's median.
@@ -108,7 +110,7 @@ def measured(text: Column, vocabulary: str) -> Column:
                 rows.append(row)
             yield pd.DataFrame(rows, columns=[field.split()[0] for field in _MEASURES.split(", ")])
 
-    return measure(text)
+    return measure.asNondeterministic()(text)  # else the optimizer may repeat it for each use
 
 
 def base_failed(m: Column) -> Column:
@@ -186,5 +188,5 @@ def good_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     measured_docs = docs.select(row, language_of(F.col("lang")).alias("language"), measured(F.col("text"), vocabulary).alias("m"))
-    bands = language_bands(measured_docs.select("language", "m"))
+    bands = materialized(language_bands(materialized(measured_docs.select("language", "m"))))
     return judged(measured_docs, bands).where("kept").select("row.*")

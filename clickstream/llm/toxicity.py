@@ -53,7 +53,7 @@ def features(text: Column, lexicon: frozenset[str]) -> Column:
         for batch in batches:
             yield pd.Series([text_features(text or "", lexicon) for text in batch], dtype=object)
 
-    return measure(text)
+    return measure.asNondeterministic()(text)  # else the optimizer may repeat it for each use
 
 
 def text_features(text: str, lexicon: frozenset[str]) -> list[float]:
