@@ -1,38 +0,0 @@
-"""Column expressions shared by the operators."""
-
-from clickstream.functions.fields import (
-    field,
-    split_fields,
-    strict_integer,
-    parse_log_time,
-    epoch_to_event_time,
-    event_ms,
-    utc_day,
-    next_utc_midnight_ms,
-    format_window_end,
-)
-from clickstream.functions.bloom import BITMAP_BITS, bloom_offset
-from clickstream.functions.text import (
-    CLICK_WARNING_TEMPLATE,
-    LOGIN_WARNING,
-    click_warning,
-    leaderboard_report,
-)
-
-__all__ = [
-    "field",
-    "split_fields",
-    "strict_integer",
-    "parse_log_time",
-    "epoch_to_event_time",
-    "event_ms",
-    "utc_day",
-    "next_utc_midnight_ms",
-    "format_window_end",
-    "BITMAP_BITS",
-    "bloom_offset",
-    "CLICK_WARNING_TEMPLATE",
-    "LOGIN_WARNING",
-    "click_warning",
-    "leaderboard_report",
-]

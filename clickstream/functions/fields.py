@@ -77,7 +77,7 @@ MAX_EPOCH_SECONDS = 9_223_372_036_854
 
 def epoch_to_event_time(seconds: Column) -> Column:
     """Epoch seconds to a timestamp; null where no timestamp can hold it."""
-    return F.when(F.abs(seconds) <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
+    return F.when(seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
 
 
 def event_ms(ts: Column | str) -> Column:

@@ -19,17 +19,22 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
 
 
 def labelled_lines(df: DataFrame, label: str | None = None) -> DataFrame:
-    """Rows as the text a print sink shows: ``label> (v1,v2,...)``, one ``value`` per row."""
-    body = F.concat(F.lit("("), F.concat_ws(",", *[F.col(c).cast("string") for c in df.columns]), F.lit(")"))
+    """Rows as the text a print sink shows: ``label> (v1,v2,...)``, one ``value`` per row; nulls read ``null``."""
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in df.columns]
+    body = F.concat(F.lit("("), F.concat_ws(",", *values), F.lit(")"))
     text = F.concat(F.lit(f"{label}> "), body) if label else body
     return df.select(text.alias("value"))
 
 
-def print_sink(df: DataFrame, label: str | None = None, path: str | None = None, n: int = 20) -> None:
-    """Show rows as labelled lines on stdout, or write all of them as text files at ``path``."""
+def print_sink(df: DataFrame, label: str | None = None, path: str | None = None) -> None:
+    """Print every row as a labelled line on stdout, or write them as text files at ``path``.
+
+    Printing fetches one partition at a time.
+    """
     lines = labelled_lines(df, label)
     if path is None:
-        lines.show(n, truncate=False)
+        for row in lines.toLocalIterator():
+            print(row.value)
     else:
         lines.write.mode("errorifexists").text(path)
 

@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 DEFAULT_TOPIC = "HotItems"
 
 
-def topic_options(brokers: str, topic: str = DEFAULT_TOPIC, group_id: str | None = None, starting_offsets: str = "latest") -> dict[str, str]:
-    """Options for ``readStream.format('kafka')``; brokers are required."""
+def topic_options(brokers: str, topic: str = DEFAULT_TOPIC, group_id: str | None = None, starting_offsets: str = "latest", fail_on_data_loss: bool = True) -> dict[str, str]:
+    """Options for ``readStream.format('kafka')``; brokers are required.
+
+    Messages that expired before they were read stop the job, unless
+    ``fail_on_data_loss`` is switched off.
+    """
     if not brokers:
         raise ValueError("brokers are required, e.g. 'host1:9092,host2:9092'")
     opts = {
         "kafka.bootstrap.servers": brokers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if group_id:
         opts["kafka.group.id"] = group_id

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
@@ -32,14 +33,15 @@ def running_sum_stream(updates: DataFrame) -> DataFrame:
     def accumulate(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = _concat(frames).sort_values("seq", kind="stable")
         total, seen = state.get if state.exists else (0, 0)
-        values = pdf["value"]
-        sums = total + values.fillna(0).astype("int64").cumsum()
-        counts = seen + values.notna().astype("int64").cumsum()
+        sums = total + pdf["value"].astype("int64").cumsum()
+        counts = seen + pdf["known"].astype("int64").cumsum()
         running = pd.array(np.where(counts > 0, sums, 0), dtype="Int64")
         running[(counts == 0).to_numpy()] = pd.NA
         state.update((int(sums.iloc[-1]), int(counts.iloc[-1])))
         yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "key": pdf["key"].astype("int64"), "running_sum": running})
 
-    return updates.select("seq", "key", "value").groupBy("key").applyInPandasWithState(
+    # pandas would turn a column with nulls into floats, which lose digits above 2^53
+    whole = updates.select("seq", "key", F.coalesce("value", F.lit(0)).alias("value"), F.col("value").isNotNull().alias("known"))
+    return whole.groupBy("key").applyInPandasWithState(
         accumulate, RUNNING_OUTPUT, "total long, seen long", "append", GroupStateTimeout.NoTimeout
     )

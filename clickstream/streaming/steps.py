@@ -186,17 +186,20 @@ def _number_clicks(stamped: DataFrame, ctx: BatchContext, max_count: int):
     return numbered, counters, warnings
 
 
-def _open_counters(counters: DataFrame, wm_after: int | None, retention_ms: int) -> DataFrame:
-    if wm_after is None:
+def _open_counters(counters: DataFrame, wm_after: int | None, retention_ms: int | None) -> DataFrame:
+    if wm_after is None or retention_ms is None:
         return counters
     return counters.where((F.col("daynum") + 1) * MS_PER_DAY + retention_ms > wm_after)
 
 
-def click_cap_step(max_count: int, retention_ms: int = MS_PER_DAY) -> Step:
+def click_cap_step(max_count: int, retention_ms: int | None = None) -> Step:
     """Label clicks pass / warn / drop with per (user, ad, UTC day) counters in arrival order.
 
-    No click is dropped for lateness.  A day's counters are freed once the
-    event-time clock is ``retention_ms`` past the day's end.  Outputs:
+    No click is dropped for lateness.  By default all counters are kept, as a
+    single click dated in the future would otherwise free the counters of days
+    still open.  With ``retention_ms``, a day's counters are freed once the
+    event-time clock is that far past the day's end; use it only where times
+    can be trusted.  Outputs:
     ``labels`` (every click), ``passed`` and ``warnings`` -- separate sinks.
     """
 
@@ -221,7 +224,7 @@ def click_cap_step(max_count: int, retention_ms: int = MS_PER_DAY) -> Step:
 
 
 
-def province_clicks_step(max_count: int, size_ms: int, slide_ms: int, delay_ms: int, retention_ms: int = MS_PER_DAY) -> Step:
+def province_clicks_step(max_count: int, size_ms: int, slide_ms: int, delay_ms: int, retention_ms: int | None = None) -> Step:
     """Cap clicks in arrival order, then count passed clicks per province in sliding windows.
 
     State: ``clock``, per (user, ad, day) click counters of days that are not
