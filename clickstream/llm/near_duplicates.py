@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,12 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+@cache
+def _factors(count: int) -> np.ndarray:
+    """Odd factors without any simple relation to each other."""
+    return _mixed(np.arange(1, count + 1, dtype=np.uint64) * np.uint64(_STEP)) | np.uint64(1)
+
+
 def shingle_set(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles of ``text``.
 
@@ -61,8 +68,8 @@ def shingle_set(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.uint64)
     width = min(width, len(words))
     total = np.full(len(words) - width + 1, width, np.uint64)
-    for k in range(width):  # odd factors of their own keep the order of the words
-        total += hashes[k : len(hashes) - width + 1 + k] * np.uint64((2 * k + 3) * _STEP & _WRAP | 1)
+    for k, factor in enumerate(_factors(width)):  # these keep the order of the words
+        total += hashes[k : len(hashes) - width + 1 + k] * factor
     total = np.sort(_mixed(total))
     return total[np.r_[True, total[1:] != total[:-1]]]
 
@@ -91,8 +98,7 @@ def similarity_sketch(shingles: np.ndarray, size: int) -> np.ndarray:
 
 def band_keys(sketch: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One 64-bit key per band; equal keys mean equal coordinates in the same band."""
-    factors = np.arange(1, 2 * rows, 2, dtype=np.uint64) * np.uint64(_STEP)
-    with_band = _mixed(sketch.reshape(bands, rows)) * factors
+    with_band = _mixed(sketch.reshape(bands, rows)) * _factors(rows)
     return _mixed(with_band.sum(axis=1, dtype=np.uint64) + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
