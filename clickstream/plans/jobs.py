@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstream.functions.fields import format_window_end
+from clickstream.functions.fields import format_window_end, utc_day
 from clickstream.functions.text import leaderboard_report
 from clickstream.operators import clicks as clk
 from clickstream.operators import lateness as late
@@ -410,3 +410,30 @@ def rejects(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Rejected rows (``seq`` and the raw text) of raw table ``name``."""
     return src.parsed_input(spark, data_dir, name).rejects
 
+
+# ------------------------------------------------------------------ items and visitors by day
+
+FUNNEL_STEPS = ("pv", "cart", "fav", "buy")
+
+
+def item_behavior_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item and UTC day, its views, carts, favourites and buys, and buys per view."""
+    rows = ingest_user_behavior(spark, data_dir).where(F.col("behavior").isin(*FUNNEL_STEPS))
+    counts = [F.count_if(F.col("behavior") == step).alias(step) for step in FUNNEL_STEPS]
+    funnel = rows.groupBy("item_id", utc_day("ts").alias("day")).agg(*counts)
+    return funnel.withColumn("conversion", F.when(F.col("pv") > 0, F.col("buy") / F.col("pv")))
+
+
+def page_unique_hosts_by_hour(spark: SparkSession, data_dir: str, size_ms: int = HOUR_MS) -> DataFrame:
+    """Distinct client addresses per URL and hour."""
+    rows = ingest_access_log(spark, data_dir).select(tumbling_end(F.unix_millis("ts"), size_ms).alias("window_end"), "url", "ip")
+    return rows.distinct().groupBy("window_end", "url").agg(F.count(F.lit(1)).alias("hosts"))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the visitors first seen on a day, how many view a page on each later day."""
+    days = page_views(spark, data_dir).select("user_id", utc_day("ts").alias("day")).distinct()
+    first = days.groupBy("user_id").agg(F.min("day").alias("first_day"))
+    cohorts = first.groupBy("first_day").agg(F.count(F.lit(1)).alias("size"))
+    back = days.join(first, "user_id").groupBy("first_day", "day").agg(F.count(F.lit(1)).alias("visitors"))
+    return back.join(cohorts, "first_day").select("first_day", "day", "visitors", (F.col("visitors") / F.col("size")).alias("share"))

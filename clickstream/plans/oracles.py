@@ -312,6 +312,27 @@ LEADERBOARD_REPORT_SQL = _report(HOT_ITEMS_TOPN_SQL, "item_id", "No", "item", "v
 PAGE_LEADERBOARD_REPORT_SQL = _report(HOT_PAGES_TOPN_SQL, "url", "Top", "url", "visits", " ")
 
 # Query name -> the SQL that states its result.
+ITEM_BEHAVIOR_FUNNEL_SQL = f"""
+WITH {BEHAVIOR_ROWS}
+SELECT item_id, CAST(to_timestamp(86400 * floor(secs / 86400)) AS DATE) AS day,
+       count(*) FILTER (behavior = 'pv') AS pv, count(*) FILTER (behavior = 'cart') AS cart,
+       count(*) FILTER (behavior = 'fav') AS fav, count(*) FILTER (behavior = 'buy') AS buy,
+       count(*) FILTER (behavior = 'buy') / nullif(count(*) FILTER (behavior = 'pv'), 0) AS conversion
+FROM behavior WHERE behavior IN ('pv', 'cart', 'fav', 'buy') GROUP BY 1, 2"""
+
+PAGE_UNIQUE_HOSTS_BY_HOUR_SQL = f"""
+WITH {ACCESS_ROWS}
+SELECT CAST((floor(secs / 3600) + 1) * 3600000 AS BIGINT) AS window_end, url, count(DISTINCT ip) AS hosts
+FROM access GROUP BY 1, 2"""
+
+VISITOR_RETENTION_SQL = f"""
+WITH {BEHAVIOR_ROWS},
+days AS (SELECT DISTINCT user_id, CAST(to_timestamp(86400 * floor(secs / 86400)) AS DATE) AS day FROM pv),
+seen AS (SELECT *, min(day) OVER (PARTITION BY user_id) AS first_day FROM days)
+SELECT first_day, day, count(*) AS visitors,
+       count(*) / max(count(*)) FILTER (day = first_day) OVER (PARTITION BY first_day) AS share
+FROM seen GROUP BY 1, 2"""
+
 ORACLE_SQL = {
     "windowed_count": WINDOWED_COUNT_SQL,
     "hot_items_topn": HOT_ITEMS_TOPN_SQL,
@@ -319,6 +340,9 @@ ORACLE_SQL = {
     "page_window_counts": PAGE_WINDOW_COUNTS_SQL,
     "hot_pages_topn": HOT_PAGES_TOPN_SQL,
     "hourly_page_views": HOURLY_PAGE_VIEWS_SQL,
+    "item_behavior_funnel": ITEM_BEHAVIOR_FUNNEL_SQL,
+    "page_unique_hosts_by_hour": PAGE_UNIQUE_HOSTS_BY_HOUR_SQL,
+    "visitor_retention": VISITOR_RETENTION_SQL,
     "behavior_mix_by_hour": BEHAVIOR_MIX_BY_HOUR_SQL,
     "hourly_uv_exact": HOURLY_UV_EXACT_SQL,
     "bloom_distinct_count": BLOOM_DISTINCT_COUNT_SQL,
