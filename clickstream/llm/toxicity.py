@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+import regex
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -40,6 +41,7 @@ SECOND_PERSON = frozenset(
 # Digits and signs that stand for letters in disguised words.
 _PLAIN = str.maketrans("013457@$!", "oieastasi")
 _DISGUISED = re.compile(r"[^\W\d_][013457@$!*]+[^\W\d_]")
+_CAPITALS = regex.compile(r"\p{Lu}+")
 _EDGES = ".,;:!?\"'()[]{}*#%&$|<>-"
 
 FEATURES = ("length", "hits", "density", "kinds", "aimed", "capitals", "exclamations", "punctuation", "disguised")
@@ -67,14 +69,13 @@ def text_features(text: str, lexicon: frozenset[str]) -> list[float]:
     at = [i for i, w in enumerate(plain) if w in lexicon]
     aimed = sum(not SECOND_PERSON.isdisjoint(plain[max(0, i - REACH) : i + REACH + 1]) for i in at)
     letters = max(1, len(text))
-    capitals = sum(map(str.isupper, text[:: max(1, len(text) // 2000)])) / min(letters, 2000) if not text.islower() else 0.0
     return [
         math.log1p(count),
         float(len(at)),
         len(at) / count,
         float(len({plain[i] for i in at})),
         aimed / count,
-        capitals,
+        sum(map(len, _CAPITALS.findall(text))) / letters,
         text.count("!") / letters,
         sum(map(text.count, ".,;:?")) / letters,
         len(disguised) / count,
