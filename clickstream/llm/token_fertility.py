@@ -188,5 +188,6 @@ def good_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     measured_docs = docs.select(row, language_of(F.col("lang")).alias("language"), measured(F.col("text"), vocabulary).alias("m"))
-    bands = materialized(language_bands(materialized(measured_docs.select("language", "m"))))
-    return judged(measured_docs, bands).where("kept").select("row.*")
+    # texts are written once with their measures, as measuring costs far more than writing
+    rows = materialized(measured_docs.where(~base_failed(F.col("m"))))
+    return judged(rows, materialized(language_bands(rows))).where("kept").select("row.*")
