@@ -1,8 +1,9 @@
 """The behaviour topic: subscription options and message decoding.
 
 The live source is Spark's Kafka connector (``spark-sql-kafka`` must be on
-the classpath).  A consumer group without committed offsets starts from the
-latest offset.  Decoding is separate so the same code turns a captured
+the classpath).  A new query starts at ``starting_offsets``; a restarted one
+goes on from its own checkpoint.  Offsets that a consumer group committed are
+not read.  Decoding is separate so the same code turns a captured
 topic (a table with ``partition``, ``offset``, ``msg_time`` and ``value``)
 into the message frame the jobs read.
 """
@@ -34,9 +35,11 @@ def topic_options(brokers: str, topic: str = DEFAULT_TOPIC, group_id: str | None
     return opts
 
 
-def read_topic(spark: SparkSession, brokers: str, topic: str = DEFAULT_TOPIC, group_id: str | None = None) -> DataFrame:
+def read_topic(
+    spark: SparkSession, brokers: str, topic: str = DEFAULT_TOPIC, group_id: str | None = None, starting_offsets: str = "latest"
+) -> DataFrame:
     """Subscribe to the topic as a stream of decoded messages."""
-    raw = spark.readStream.format("kafka").options(**topic_options(brokers, topic, group_id)).load()
+    raw = spark.readStream.format("kafka").options(**topic_options(brokers, topic, group_id, starting_offsets)).load()
     return decode_kafka_records(raw)
 
 

@@ -13,20 +13,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from clickstream.functions.fields import format_window_end
+from clickstream.operators.ordered import dense_positions
 from clickstream.sources import ingest
 from clickstream.sources.tables import read_table
 from clickstream.streaming import stateful
 from clickstream.streaming import steps
 from clickstream.streaming.micro_batch import MicroBatchJob
-from clickstream.streaming.replay import new_run_folder, replay_stream, run_available, stage_replay
+from clickstream.streaming.replay import new_run_folder, replay
 
 BEHAVIOR_SCHEMA = "seq bigint, user_id bigint, item_id bigint, category_id int, behavior string, ts timestamp"
 ACCESS_SCHEMA = "seq bigint, ip string, user_id string, ts timestamp, method string, url string"
 CLICK_SCHEMA = "seq bigint, user_id bigint, ad_id bigint, province string, city string, ts timestamp"
 LOGIN_SCHEMA = "seq bigint, user_id bigint, ip string, event_type string, ts timestamp"
 
+# A micro-batch has room for 2^36 messages.
+BATCH_BITS = 36
+
 _PARSERS = {
     "behavior_msgs": ingest.parse_user_behavior,
     "access_lines": ingest.parse_access_log,
@@ -35,25 +40,61 @@ _PARSERS = {
 }
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str, run: str, chunks: int) -> DataFrame:
-    raw = read_table(spark, data_dir, table)
-    folder = f"{run}/input"
-    stage_replay(raw, folder, chunks)
-    return replay_stream(spark, folder, raw.schema)
-
-
 def _run_micro_batches(spark: SparkSession, data_dir: str, table: str, name: str, step, schema: str, chunks: int) -> MicroBatchJob:
     run = new_run_folder(spark, name)
-    stream = _replayed(spark, data_dir, table, run, chunks)
-    valid = _PARSERS[table](stream).valid
     job = MicroBatchJob(spark, f"{run}/job", step, schema)
-    run_available(lambda: valid.writeStream.foreachBatch(job.process), f"{run}/checkpoint")
+    replay(
+        read_table(spark, data_dir, table),
+        f"{run}/input",
+        f"{run}/checkpoint",
+        lambda raw: _PARSERS[table](raw).valid.writeStream.foreachBatch(job.process),
+        chunks,
+    )
     job.finish()
     return job
 
 
 # ------------------------------------------------------------------ rankings
 
+def in_arrival_order(messages: DataFrame, batch_id: int) -> DataFrame:
+    """Add ``seq`` to a micro-batch of decoded topic messages.
+
+    Messages are numbered by time, partition and offset.  The numbers of a
+    batch lie above those of all earlier batches, and a batch that is run
+    again gets the same ones.
+    """
+    timed = messages.withColumn("_second", F.coalesce(F.unix_seconds("msg_time"), F.lit(0)))
+    placed = timed.withColumn("_order", F.struct("msg_time", "partition", "offset"))
+    numbered = dense_positions(placed, ["_second"], "_order", "_place")
+    return numbered.withColumn("seq", F.lit(batch_id << BATCH_BITS) + F.col("_place")).drop("_second", "_order", "_place")
+
+
+def item_ranking_job(
+    spark: SparkSession, run: str, top_n: int = 5, delay_ms: int = 500, lateness_ms: int = 5_000
+) -> MicroBatchJob:
+    """The item ranking with its state and results in the folder ``run``."""
+    return MicroBatchJob(spark, run, steps.hot_items_step(top_n, delay_ms, lateness_ms), BEHAVIOR_SCHEMA)
+
+
+def fed_by_topic(job: MicroBatchJob, messages: DataFrame) -> DataStreamWriter:
+    """A query, ready to start, that feeds behaviour messages from a topic to ``job``.
+
+    ``messages`` is the stream that :func:`~clickstream.sources.topic.read_topic`
+    returns.  Start the query with a ``checkpointLocation``; with the same one,
+    and a job on the same folder, it resumes where it stopped.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        job.process(ingest.parse_user_behavior(in_arrival_order(batch, batch_id)).valid, batch_id)
+
+    return messages.writeStream.foreachBatch(process)
+
+
+def item_rankings(job: MicroBatchJob) -> DataFrame:
+    """The latest ranking of every window."""
+    return job.latest("rankings", ["window_end"]).select("window_end", "rank", "item_id", "cnt")
+
+
 def hot_items_topn_stream(
     spark: SparkSession,
     data_dir: str,
@@ -63,11 +104,9 @@ def hot_items_topn_stream(
     chunks: int = 4,
 ) -> DataFrame:
     """Top items per 1 h / 5 min window, revised by accepted late rows."""
-    step = steps.windowed_topn_step(
-        "item_id", top_n, 3_600_000, 300_000, delay_ms, lateness_ms, F.col("behavior") == "pv"
-    )
+    step = steps.hot_items_step(top_n, delay_ms, lateness_ms)
     job = _run_micro_batches(spark, data_dir, "behavior_msgs", "hot_items_topn_stream", step, BEHAVIOR_SCHEMA, chunks)
-    return job.latest("rankings", ["window_end"]).select("window_end", "rank", "item_id", "cnt")
+    return item_rankings(job)
 
 
 def hot_pages_topn_stream(
@@ -132,10 +171,14 @@ def ad_blacklist_warnings_stream(spark: SparkSession, data_dir: str, max_count:
 
 def keyed_running_sum_stream(spark: SparkSession, data_dir: str, chunks: int = 4) -> DataFrame:
     run = new_run_folder(spark, "keyed_running_sum_stream")
-    stream = _replayed(spark, data_dir, "kv_updates", run, chunks)
-    totals = stateful.running_sum_stream(stream)
     out = f"{run}/totals"
-    run_available(lambda: totals.writeStream.format("parquet").option("path", out).outputMode("append"), f"{run}/checkpoint")
+    replay(
+        read_table(spark, data_dir, "kv_updates"),
+        f"{run}/input",
+        f"{run}/checkpoint",
+        lambda updates: stateful.running_sum_stream(updates).writeStream.format("parquet").option("path", out).outputMode("append"),
+        chunks,
+    )
     return spark.read.parquet(out)
 
 

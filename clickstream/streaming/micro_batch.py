@@ -108,18 +108,20 @@ class MicroBatchJob:
         if any(c[0] == batch_id and c[2] == final for c in self._committed()):
             return  # already committed: a replay after a failure
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        ctx = BatchContext(self.spark, batch_id, self._previous_state(batch_id + (1 if final else 0)), final)
-        result = self.step(batch, ctx)
-        attempt = "a" + uuid.uuid4().hex
-        for name, df in result.outputs.items():
-            df.write.parquet(f"{self.root}/out/{name}/batch_id={batch_id}/final={str(final).lower()}/attempt={attempt}")
-        if not final:
-            for name, df in result.state.items():
-                df.write.parquet(f"{self.root}/state/{name}/batch_id={batch_id}/attempt={attempt}")
-        self.spark.createDataFrame([(batch_id, attempt, final)], "batch_id bigint, attempt string, final boolean").coalesce(
-            1
-        ).write.mode("append").parquet(self._commits_path)
-        batch.unpersist()
+        try:
+            ctx = BatchContext(self.spark, batch_id, self._previous_state(batch_id + (1 if final else 0)), final)
+            result = self.step(batch, ctx)
+            attempt = "a" + uuid.uuid4().hex
+            for name, df in result.outputs.items():
+                df.write.parquet(f"{self.root}/out/{name}/batch_id={batch_id}/final={str(final).lower()}/attempt={attempt}")
+            if not final:
+                for name, df in result.state.items():
+                    df.write.parquet(f"{self.root}/state/{name}/batch_id={batch_id}/attempt={attempt}")
+            self.spark.createDataFrame([(batch_id, attempt, final)], "batch_id bigint, attempt string, final boolean").coalesce(
+                1
+            ).write.mode("append").parquet(self._commits_path)
+        finally:
+            batch.unpersist()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` callback."""

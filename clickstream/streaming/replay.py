@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,35 +34,33 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def stage_replay(table: DataFrame, folder: str, chunks: int = 4, order: str = "seq") -> None:
-    """Copy ``table`` into ``folder`` as ``chunks`` files in arrival order.
+def arrival_chunks(table: DataFrame, chunks: int = 4, order: str = "seq") -> Iterator[DataFrame]:
+    """Cut ``table`` into ``chunks`` contiguous ranges of ``order``, first to last.
 
-    Each chunk is a contiguous range of ``order`` written by its own job, so
-    the files' modification times follow the order and a file stream read
-    with ``maxFilesPerTrigger=1`` delivers the rows batch by batch in
-    arrival order, as a live feed would.  Rows are copied unchanged.
+    Rows without ``order`` come first.  An empty table gives one empty chunk.
     """
     bounds = table.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    if bounds is None or bounds.lo is None:
-        table.limit(0).write.mode("append").parquet(folder)
+    if bounds.lo is None:
+        yield table
         return
-    lo, hi = int(bounds.lo), int(bounds.hi)
-    step = max(1, -(-(hi - lo + 1) // max(1, chunks)))
-    start = lo
-    while start <= hi:
-        part = table.where((F.col(order) >= start) & (F.col(order) < start + step))
-        part.coalesce(1).write.mode("append").parquet(folder)
-        start += step
+    step = -(-(bounds.hi - bounds.lo + 1) // max(1, chunks))
+    for start in range(bounds.lo, bounds.hi + 1, step):
+        inside = F.col(order).between(start, start + step - 1)
+        yield table.where(inside | F.col(order).isNull() if start == bounds.lo else inside)
 
 
-def replay_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Read a staged replay folder as a stream, one file per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+def replay(
+    table: DataFrame, folder: str, checkpoint: str, writer: Callable[[DataFrame], DataStreamWriter], chunks: int = 4
+) -> None:
+    """Feed ``table`` to a continuous job as a live source would, in ``chunks`` micro-batches.
 
-
-def run_available(stream_writer_factory, checkpoint: str) -> None:
-    """Start a query over all available input, wait for it to finish."""
-    query = stream_writer_factory().option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    Each chunk is copied into ``folder`` by as many tasks as it has
+    partitions.  The query that ``writer`` sets up then resumes from
+    ``checkpoint``, takes all new files as one micro-batch and stops, so the
+    order of batches does not rest on the files' times.
+    """
+    for chunk in arrival_chunks(table, chunks):
+        chunk.write.mode("append").parquet(folder)
+        stream = table.sparkSession.readStream.schema(table.schema).parquet(folder)
+        query = writer(stream).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()

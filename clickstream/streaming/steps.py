@@ -114,6 +114,11 @@ def windowed_topn_step(
     return step
 
 
+def hot_items_step(top_n: int, delay_ms: int, lateness_ms: int) -> Step:
+    """Most viewed items per hour, every five minutes."""
+    return windowed_topn_step("item_id", top_n, 3_600_000, 300_000, delay_ms, lateness_ms, F.col("behavior") == "pv")
+
+
 # ------------------------------------------------------------------ hourly visitors
 
 def hourly_distinct_step(

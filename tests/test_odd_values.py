@@ -9,7 +9,7 @@ from clickstream.sources.sinks import labelled_lines, print_sink
 from clickstream.sources.topic import topic_options
 from clickstream.streaming import steps
 from clickstream.streaming.micro_batch import MicroBatchJob
-from clickstream.streaming.replay import new_run_folder, replay_stream, run_available
+from clickstream.streaming.replay import new_run_folder, replay
 from clickstream.streaming.stateful import running_sum_stream
 
 ENDS = [-(2**63), 2**63 - 1]
@@ -49,9 +49,13 @@ def test_running_sum_is_exact_beside_a_null(spark):
     run = new_run_folder(spark, "sum-test")
     big = 2**53 + 1
     rows = spark.createDataFrame([(1, 1, big), (2, 1, None), (3, 2, None)], "seq long, key long, value long")
-    rows.write.parquet(f"{run}/in")
-    stream = running_sum_stream(replay_stream(spark, f"{run}/in", rows.schema))
-    run_available(lambda: stream.writeStream.format("parquet").option("path", f"{run}/out"), f"{run}/checkpoint")
+    replay(
+        rows,
+        f"{run}/in",
+        f"{run}/checkpoint",
+        lambda updates: running_sum_stream(updates).writeStream.format("parquet").option("path", f"{run}/out"),
+        chunks=1,
+    )
     assert sorted(tuple(r) for r in spark.read.parquet(f"{run}/out").collect()) == [(1, 1, big), (2, 1, big), (3, 2, None)]
 
 

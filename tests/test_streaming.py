@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from clickstream.sources import ingest
 from clickstream.sources.tables import read_table
+from clickstream.sources.topic import decode_kafka_records
 from clickstream.streaming import jobs, steps
 from clickstream.streaming.micro_batch import MicroBatchJob
 from clickstream.streaming.oracles import STREAM_ORACLE_SQL
-from clickstream.streaming.replay import new_run_folder, replay_stream, run_available, stage_replay
+from clickstream.streaming.replay import arrival_chunks, new_run_folder, replay
 from compare import diff
 
 
@@ -19,10 +20,35 @@ def test_stream_equals_reference_sql(spark, small_dir, name):
     assert diff(getattr(jobs, name)(spark, small_dir), small_dir, STREAM_ORACLE_SQL[name]) is None
 
 
-def _run_chunks(spark, job, raw, folder, checkpoint):
-    stream = replay_stream(spark, folder, raw.schema)
-    valid = ingest.parse_user_behavior(stream).valid
-    run_available(lambda: valid.writeStream.foreachBatch(job.process), checkpoint)
+def test_arrival_chunks_hold_every_row_in_order(spark):
+    rows = spark.range(3, 50, numPartitions=5).withColumnRenamed("id", "seq")
+    for chunks in (1, 4, 9, 100):
+        found = [sorted(r.seq for r in c.collect()) for c in arrival_chunks(rows, chunks)]
+        assert sum(found, []) == list(range(3, 50)) and len(found) <= chunks
+    assert [c.count() for c in arrival_chunks(rows.limit(0))] == [0]
+    unnumbered = spark.createDataFrame([(1,), (2,), (None,)], "seq long")
+    assert [c.count() for c in arrival_chunks(unnumbered, 2)] == [2, 1]
+
+
+@pytest.mark.parametrize("chunks", [1, 9])
+def test_number_of_batches_changes_nothing(spark, small_dir, chunks):
+    got = jobs.keyed_running_sum_stream(spark, small_dir, chunks=chunks)
+    assert diff(got, small_dir, STREAM_ORACLE_SQL["keyed_running_sum_stream"]) is None
+
+
+def test_topic_messages_feed_the_item_ranking(spark, small_dir):
+    """Records as a topic delivers them, without ``seq``; each batch is run by a job made anew."""
+    run = new_run_folder(spark, "topic-test")
+
+    def writer(captured):
+        records = captured.selectExpr("partition", "offset", "CAST(msg_time AS TIMESTAMP) AS timestamp", "CAST(value AS BINARY) AS value")
+        return jobs.fed_by_topic(jobs.item_ranking_job(spark, f"{run}/job"), decode_kafka_records(records))
+
+    replay(read_table(spark, small_dir, "behavior_msgs"), f"{run}/input", f"{run}/checkpoint", writer, 2)
+    job = jobs.item_ranking_job(spark, f"{run}/job")
+    job.finish()
+    assert job.commits().count() == 3
+    assert diff(jobs.item_rankings(job), small_dir, STREAM_ORACLE_SQL["hot_items_topn_stream"]) is None
 
 
 def test_restart_loses_and_repeats_nothing(spark, small_dir):
@@ -32,12 +58,11 @@ def test_restart_loses_and_repeats_nothing(spark, small_dir):
     mid = (lo + hi) // 2
     step = steps.hourly_distinct_step(F.col("user_id"), 3_600_000, 500, F.col("behavior") == "pv", emit_open=False)
     job = MicroBatchJob(spark, f"{run}/job", step, jobs.BEHAVIOR_SCHEMA)
-    stage_replay(raw.where(F.col("seq") <= mid), f"{run}/input", 2)
-    _run_chunks(spark, job, raw, f"{run}/input", f"{run}/checkpoint")
+    writer = lambda job: lambda stream: ingest.parse_user_behavior(stream).valid.writeStream.foreachBatch(job.process)
+    replay(raw.where(F.col("seq") <= mid), f"{run}/input", f"{run}/checkpoint", writer(job), 2)
     # the query stops; more input arrives; a new query resumes from the checkpoint
-    stage_replay(raw.where(F.col("seq") > mid), f"{run}/input", 2)
     restarted = MicroBatchJob(spark, f"{run}/job", step, jobs.BEHAVIOR_SCHEMA)
-    _run_chunks(spark, restarted, raw, f"{run}/input", f"{run}/checkpoint")
+    replay(raw.where(F.col("seq") > mid), f"{run}/input", f"{run}/checkpoint", writer(restarted), 2)
     restarted.finish()
     got = restarted.latest("counts", ["window_end"]).select("window_end", "uv")
     assert diff(got, small_dir, STREAM_ORACLE_SQL["hourly_uv_exact_stream"]) is None
