@@ -30,8 +30,10 @@ from pyspark.sql import functions as F
 from clickstream.llm.graphs import connected_components, materialized
 
 SHINGLE_WORDS = 5
-# 36 bands of 9 coordinates miss a pair at similarity 0.85 once in 13,000 times.
-BANDS, BAND_ROWS = 36, 9
+# Of pairs that are just similar enough, one in so many shares no band.
+PAIRS_PER_MISS = 13_000
+# Coordinates in a band, fewer if a sketch would have more than the most it can hold.
+BAND_ROWS, SKETCH_SIZE = 9, 2000
 # Documents compared in one task: a block, or two blocks of one neighbourhood.
 BLOCK = 512
 
@@ -102,9 +104,17 @@ def band_keys(sketch: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return _mixed(with_band.sum(axis=1, dtype=np.uint64) + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
-def sketch_documents(
-    docs: DataFrame, width: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = BAND_ROWS
-) -> DataFrame:
+def banding(percent: int) -> tuple[int, int]:
+    """Bands, and coordinates in each, that find pairs which share ``percent`` of 100 shingles."""
+    similarity = min(max(percent, 1), 99) / 100
+    for rows in range(BAND_ROWS, 0, -1):
+        bands = math.ceil(-math.log(PAIRS_PER_MISS) / math.log1p(-(similarity**rows)))
+        if bands * rows <= SKETCH_SIZE:
+            break
+    return bands, rows
+
+
+def sketch_documents(docs: DataFrame, bands: int, rows: int, width: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, n_shingles, set_key, bands`` for each row of ``docs``.
 
     ``set_key`` is equal for equal shingle sets.  It and ``bands`` are null
@@ -234,7 +244,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WOR
     ``component_id`` is null and it is kept.  An empty table gives an empty
     result.  Other columns are ignored.
     """
-    sketches = materialized(sketch_documents(docs, width))
+    sketches = materialized(sketch_documents(docs, *banding(percent), width))
     known = sketches.where(F.col("doc_id").isNotNull() & F.col("set_key").isNotNull())
     classes = known.groupBy("set_key").agg(F.min("doc_id").alias("first"))
     firsts = known.join(classes, "set_key").where("doc_id = first").dropDuplicates(["doc_id"])

@@ -191,3 +191,12 @@ def test_licence_families_are_told_apart(spark):
     docs = spark.createDataFrame(ordinary + notices, "doc_id long, text string")
     found = {(r.doc_id, r.paragraph): r.family for r in licences.licence_notices(docs, licences.train(docs)).collect()}
     assert found == {(100, 1): "MIT", (101, 0): "Apache-2.0"}
+
+
+def test_pairs_that_are_just_similar_enough_are_found(spark):
+    rows = []
+    for i in range(1500):  # 8 of 10 shingles in common
+        words = [f"w{i}x{k}" for k in range(14)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:12]))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 80)
+    assert found.where("kept").count() == 1500
