@@ -1,7 +1,8 @@
 """Removing lines that repeat an earlier line, exactly or but for one word.
 
-The earliest occurrence of a line stays, all later ones go.  Two lines also
-count as the same if one word was replaced, added or taken away.  To find
+The earliest occurrence of a line stays, all later ones go, however short.
+Blank lines stay, as they part paragraphs.  Two longer lines also count as
+the same if one word was replaced, added or taken away.  To find
 those without comparing pairs, each line emits its *deletion neighbourhood*:
 a hashed key for the line without its first word, without its second, and so
 on.  Lines that are one edit apart have a key in common.  Per key only the
@@ -23,8 +24,6 @@ from pyspark.sql import functions as F
 from clickstream.llm.expressions import given
 from clickstream.llm.graphs import materialized
 
-# Shorter lines stay wherever they are: brackets, headings, "Yes."
-MIN_WORDS = 5
 # Shorter lines must be equal; one word is too much of them.
 MIN_WORDS_FOR_EDIT = 10
 # A side of a join with at most so many rows is sent whole to every executor.
@@ -109,7 +108,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Lines are in the order of ``doc_id`` and place in the document.
     """
     lines = _lines(docs)
-    spoken = lines.withColumn("w", F.split("line", " ")).where(F.size("w") >= MIN_WORDS)
+    spoken = lines.where(F.col("line").rlike(r"\S")).withColumn("w", F.split("line", " "))
     place = F.struct("doc_id", "line_no")
     seen = spoken.select("line_key", place.alias("place"), _halves(F.col("w")).alias("halves"))
     distinct = materialized(

@@ -138,7 +138,7 @@ def test_repeated_lines_go_and_the_earliest_stays(spark):
     docs = spark.createDataFrame([(i, t, "en", "x", 0) for i, t in rows], SCHEMA)
     left = line_dedup.without_repeated_lines(docs)
     assert left.columns == docs.columns
-    assert {r.doc_id: r.text for r in left.collect()} == {1: rows[0][1], 2: "mine alone", 3: "short line", 5: None, 6: "", 7: rows[6][1]}
+    assert {r.doc_id: r.text for r in left.collect()} == {1: rows[0][1], 2: "mine alone", 5: None, 6: "", 7: rows[6][1]}
     assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
 
 
@@ -200,3 +200,9 @@ def test_pairs_that_are_just_similar_enough_are_found(spark):
         rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:12]))]
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 80)
     assert found.where("kept").count() == 1500
+
+
+def test_short_lines_go_too_but_blank_ones_stay(spark):
+    rows = [(1, "All rights reserved.\n\n漢字漢字漢字"), (2, "new\n\nAll rights reserved."), (3, "漢字漢字漢字\n \nAll rights deserved.")]
+    left = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in left.collect()} == {1: rows[0][1], 2: "new\n", 3: " \nAll rights deserved."}
