@@ -8,7 +8,8 @@ bytes, and the entropy of the tokens, and rejects what lies outside the band
 of the document's language.
 
 The bands come from all documents of a language.  They narrow with the
-length of a document, as a mean over many tokens varies less.
+length of a document, as a mean over many tokens varies less.  A language
+with few documents borrows what they can't tell from all languages together.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ from clickstream.llm.graphs import materialized
 BAND_WIDTH = 4.5
 # How far the share of single-byte tokens may lie above the language's median.
 BYTE_MARGIN = 0.2
-# A language with fewer documents has no band.
+# A language with fewer documents borrows the width of its band and its entropy from all languages.
 MIN_DOCUMENTS = 50
+# With fewer than this it borrows the middle too, give or take the share of it that languages differ by.
+MIN_FOR_MIDDLE, LANGUAGE_MARGIN = 10, 0.25
 # Basic rules: too few words, or more than this share of them in repeated windows of three.
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 MEMORY_WORDS = 400_000
@@ -121,30 +124,43 @@ def base_failed(m: Column) -> Column:
 def language_bands(measures: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """One row per language with its band, from rows of ``language, m``.
 
-    Only documents that pass the basic rules count.
+    Only documents that pass the basic rules count.  If there are fewer than
+    ``min_documents`` in all languages together, there are no bands.
     """
     usable = measures.where(~base_failed(F.col("m")) & (F.col("m.n_tokens") > 0))
     tokens = F.col("m.n_tokens")
-    centre = usable.groupBy("language").agg(
+    middle = [
         F.count(F.lit(1)).alias("documents"),
         F.percentile_approx("m.chars_per_token", 0.5).alias("chars"),
         F.percentile_approx("m.byte_share", 0.5).alias("bytes"),
         F.coalesce(F.regr_slope("m.entropy", F.log2(tokens)), F.lit(0.0)).alias("slope"),
         F.avg("m.entropy").alias("entropy"),
         F.avg(F.log2(tokens)).alias("length"),
-    )
+    ]
+    centre = usable.groupBy("language").agg(*middle)
     off = usable.join(centre, "language").select(
         "language", _chars_off().alias("chars_off"), _entropy_off().alias("entropy_off")
     )
-    quartiles = off.groupBy("language").agg(
+    quartiles = [
         F.percentile_approx("chars_off", [0.25, 0.75]).alias("c"), F.percentile_approx("entropy_off", [0.25, 0.5, 0.75]).alias("e")
-    )
+    ]
     per_deviation = 1.349  # quartiles of a normal distribution lie so many standard deviations apart
-    return centre.where(F.col("documents") >= min_documents).join(quartiles, "language").select(
-        *centre.columns,
+    spread = [
         ((F.get("c", F.lit(1)) - F.get("c", F.lit(0))) / per_deviation).alias("chars_spread"),
         F.get("e", F.lit(1)).alias("entropy_middle"),
         ((F.get("e", F.lit(2)) - F.get("e", F.lit(0))) / per_deviation).alias("entropy_spread"),
+    ]
+    own = centre.join(off.groupBy("language").agg(*quartiles), "language").select(*centre.columns, *spread)
+    # off is measured from each language's own middle, so the pooled spread is that within languages
+    pooled = usable.agg(*middle).crossJoin(off.agg(*quartiles)).where(F.col("documents") >= min_documents)
+    pooled = pooled.select(F.struct("documents", "chars", "bytes", "slope", "entropy", "length", *spread).alias("all"))
+    few, fewer = F.col("documents") < min_documents, F.col("documents") < MIN_FOR_MIDDLE
+    borrowed = {"chars": fewer, "bytes": fewer} | dict.fromkeys(["slope", "entropy", "length", "chars_spread", "entropy_middle", "entropy_spread"], few)
+    return own.crossJoin(F.broadcast(pooled)).select(
+        "language",
+        "documents",
+        *[F.when(when, F.col(f"all.{c}")).otherwise(F.col(c)).alias(c) for c, when in borrowed.items()],
+        F.when(fewer, LANGUAGE_MARGIN * F.col("all.chars")).otherwise(0.0).alias("chars_margin"),
     )
 
 
@@ -164,10 +180,10 @@ def language_of(lang: Column) -> Column:
 def judged(rows: DataFrame, bands: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to rows with ``language`` and ``m``.
 
-    A language without a band rejects nothing but what the basic rules reject.
+    Without any band, only the basic rules reject.
     """
     inside = (
-        (F.abs(_chars_off()) <= width * F.col("chars_spread"))
+        (F.abs(_chars_off()) <= width * F.col("chars_spread") + F.col("chars_margin") * F.sqrt("m.n_tokens"))
         & (_entropy_off() - F.col("entropy_middle") >= -width * F.col("entropy_spread"))
         & (F.col("m.byte_share") <= F.col("bytes") + BYTE_MARGIN)
     )

@@ -206,3 +206,12 @@ def test_short_lines_go_too_but_blank_ones_stay(spark):
     rows = [(1, "All rights reserved.\n\n漢字漢字漢字"), (2, "new\n\nAll rights reserved."), (3, "漢字漢字漢字\n \nAll rights deserved.")]
     left = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: r.text for r in left.collect()} == {1: rows[0][1], 2: "new\n", 3: " \nAll rights deserved."}
+
+
+def test_rare_languages_are_judged_too(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    noise = " ".join("".join(RANDOM.choice("#%$~^|{}") for _ in range(6)) for _ in range(150))
+    good = [(i, sentence(150), "en" if i < 80 else "xx" if i < 100 else "yy", None, 0) for i in range(103)]
+    rows = [*good, (200, noise, "xx", None, 0), (201, noise, "yy", None, 0), (202, noise, "zz", None, 0)]
+    kept = {r.doc_id for r in token_fertility.good_documents(spark.createDataFrame(rows, SCHEMA), path).collect()}
+    assert not kept & {200, 201, 202} and len(kept) >= 100
