@@ -196,6 +196,40 @@ def pack(pieces: DataFrame, text_bytes: int, sequence_tokens: int = SEQUENCE_TOK
     return dealt.groupBy("_group").applyInArrow(run, schema.add("sequence_id", "long").add("offset", "long"))
 
 
+def training_sequences(
+    docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID, group_tokens: int = GROUP_TOKENS
+) -> DataFrame:
+    """``sequence_id, ids, parts``: the finished sequences with all tokens of ``docs``.
+
+    ``ids`` holds little-endian unsigned 32-bit numbers.  ``parts`` tells in
+    order which piece of which document fills the sequence from which
+    ``offset`` on.  All pieces of a sequence are in one group, so the ids
+    travel once, with the lengths they are packed by.  Null and empty texts
+    are packed as ``end_id`` alone, and repeated rows each time.
+    """
+    groups = max(1, round(text_size(docs) / 4 / group_tokens))
+    pieces = token_pieces(docs, tokenizer, sequence_tokens, end_id)
+    part = ["doc_id", "piece", "start", "length", "offset"]
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        group = table.column("_group")[0].as_py()
+        found, offsets = best_fit(table.column("length").to_numpy(), sequence_tokens)
+        order = np.lexsort((offsets, found))
+        found = found[order]
+        starts = np.r_[0, np.flatnonzero(found[1:] != found[:-1]) + 1, len(found)]
+        ids = table.column("ids")
+        whole = [b"".join(ids[int(i)].as_py() for i in order[a:b]) for a, b in zip(starts[:-1], starts[1:])]
+        placed = table.drop_columns(["ids", "_group"]).append_column("offset", pa.array(offsets)).take(pa.array(order))
+        parts = pa.StructArray.from_arrays([placed.column(c).combine_chunks() for c in part], part)
+        columns = [pa.array(found[starts[:-1]] * groups + group), pa.array(whole, pa.binary()), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), parts)]
+        return pa.Table.from_arrays(columns, ["sequence_id", "ids", "parts"])
+
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int"))
+    kinds = "doc_id:long,piece:int,start:long,length:long,offset:long"
+    return dealt.groupBy("_group").applyInArrow(run, f"sequence_id long, ids binary, parts array<struct<{kinds}>>")
+
+
 def text_size(docs: DataFrame) -> int:
     """UTF-8 bytes of all texts."""
     return docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]

@@ -39,7 +39,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place all tokens in training sequences."""
-    return packing.pack_documents(docs, queries.tokenizer_file("word_bpe_49k.json"))
+    return packing.training_sequences(docs, queries.tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [

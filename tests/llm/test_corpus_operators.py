@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from clickstream.llm import chat_examples, fingerprints, graphs, licences, line_dedup, near_duplicates, packing, rendezvous, sentencepiece_scan, token_fertility, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, root string, n_chars long"
@@ -215,3 +216,19 @@ def test_rare_languages_are_judged_too(spark):
     rows = [*good, (200, noise, "xx", None, 0), (201, noise, "yy", None, 0), (202, noise, "zz", None, 0)]
     kept = {r.doc_id for r in token_fertility.good_documents(spark.createDataFrame(rows, SCHEMA), path).collect()}
     assert not kept & {200, 201, 202} and len(kept) >= 100
+
+
+def test_sequences_hold_the_tokens_of_every_row(spark, docs, texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    again = docs.where("doc_id in (3, 12)").withColumn("doc_id", F.lit(None).cast("long"))
+    rows = docs.unionByName(docs.where("doc_id = 4")).unionByName(again)
+    found = packing.training_sequences(rows, path, 64, group_tokens=4000).collect()
+    assert len({r.sequence_id for r in found}) == len(found) > 100
+    pieces = []
+    for r in found:
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        assert len(ids) == sum(p.length for p in r.parts) <= 64
+        pieces += [(p.doc_id, p.start, tuple(ids[p.offset : p.offset + p.length])) for p in r.parts]
+    expected = [(r.doc_id, r.start, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in packing.token_pieces(rows, path, 64).collect()]
+    assert sorted(pieces, key=repr) == sorted(expected, key=repr)
+    assert "ids" in corpus_pipeline.sequences(spark, docs, "").columns
