@@ -32,9 +32,10 @@ def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies, once if its row is repeated."""
     copies = near_duplicates.near_duplicates(docs, COPY_PERCENT).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    first = docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return first.select(*[f"`{c}`" for c in docs.columns])
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

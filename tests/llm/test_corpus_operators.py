@@ -232,3 +232,10 @@ def test_sequences_hold_the_tokens_of_every_row(spark, docs, texts):
     expected = [(r.doc_id, r.start, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in packing.token_pieces(rows, path, 64).collect()]
     assert sorted(pieces, key=repr) == sorted(expected, key=repr)
     assert "ids" in corpus_pipeline.sequences(spark, docs, "").columns
+
+
+def test_repeated_rows_are_kept_once(spark):
+    rows = [(1, sentence(40)), (2, sentence(40)), (None, "no id")]
+    docs = spark.createDataFrame([*rows, *rows], "doc_id long, text string")
+    left = corpus_pipeline.one_of_each(spark, docs, "")
+    assert sorted(map(tuple, left.collect()), key=repr) == sorted(rows, key=repr)
