@@ -160,20 +160,19 @@ _STATE = "struct<token:string,reach:int>"
 
 
 def _chunks(docs: DataFrame, chunk_chars: int) -> DataFrame:
-    """Chunks of the long documents, each with 64 characters on either side."""
+    """Chunks of each different text, with 64 characters on either side."""
     around = 64
     whole = docs.withColumn("spaced", F.concat(F.lit(_SPACE), F.translate("text", " ", _SPACE)))
     starts = F.sequence(F.lit(0), F.length("spaced") - 1, F.lit(chunk_chars))
-    cut = whole.select("doc_id", "text_crc32", "spaced", F.posexplode(starts).alias("chunk", "start"))
+    cut = whole.select("text_key", "spaced", F.posexplode(starts).alias("chunk", "start"))
     left = F.least(F.col("start"), F.lit(around))
     return cut.select(
-        "doc_id",
-        "text_crc32",
+        "text_key",
         "chunk",
         F.substring("spaced", F.col("start") - left + 1, left).alias("left"),
         F.substring("spaced", F.col("start") + 1, F.lit(chunk_chars)).alias("body"),
         F.substring("spaced", F.col("start") + chunk_chars + 1, F.lit(around)).alias("right"),
-    ).dropDuplicates(["doc_id", "text_crc32", "chunk"])
+    ).dropDuplicates(["text_key", "chunk"])
 
 
 def encoded(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
@@ -181,9 +180,10 @@ def encoded(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS) -> Data
 
     ``model`` is the path of a SentencePiece file of the merging kind that
     every executor finds there.  Null and empty texts have no ids.  Longer
-    documents than ``chunk_chars`` are encoded in chunks; one that is there
-    twice with the same ``doc_id`` comes back once.  An empty table gives an
-    empty result, and other columns are ignored.
+    documents than ``chunk_chars`` are encoded in chunks, each different text
+    once.  Repeated rows and rows without a ``doc_id`` come back like all
+    others.  An empty table gives an empty result, and other columns are
+    ignored.
     """
     path = os.fspath(model)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -208,9 +208,9 @@ def encoded(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS) -> Data
         pairs = [[((p["a"]["token"], p["a"]["reach"]), (p["b"]["token"], p["b"]["reach"])) for p in m] for m in table.column("matrix").to_pylist()]
         states = boundary_states(pairs)
         flat = {"entry": states[:-1], "exit": states[1:]}
-        kept = {c: table.column(c) for c in ("doc_id", "text_crc32", "chunk")}
+        kept = {c: table.column(c) for c in key}
         kept |= {f"{side}_{part}": [s[i] for s in found] for side, found in flat.items() for i, part in enumerate(("token", "reach"))}
-        return pa.table(kept).cast(pa.schema([*[(c, table.schema.field(c).type) for c in ("doc_id", "text_crc32", "chunk")], ("entry_token", pa.string()), ("entry_reach", pa.int32()), ("exit_token", pa.string()), ("exit_reach", pa.int32())]))
+        return pa.table(kept).cast(pa.schema([*[(c, table.schema.field(c).type) for c in key], ("entry_token", pa.string()), ("entry_reach", pa.int32()), ("exit_token", pa.string()), ("exit_reach", pa.int32())]))
 
     @F.pandas_udf("binary")
     def traced(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
@@ -218,20 +218,22 @@ def encoded(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS) -> Data
         for batch in batches:
             yield pd.Series([Chunk(vocabulary, *c[:3]).traced((c[3], c[4]), (c[5], c[6])) for c in zip(*batch)], dtype=object)
 
-    key = ["doc_id", "text_crc32", "chunk"]
-    chunks = _chunks(rows.where(is_long), chunk_chars)
+    key = ["text_key", "chunk"]
+    long = rows.where(is_long).withColumn("text_key", F.sha2("text", 256))
+    chunks = _chunks(long, chunk_chars)
     states = (
         chunks.select(*key, matrix("left", "body", "right").alias("matrix"))
-        .groupBy("doc_id", "text_crc32")
-        .applyInArrow(scan, "doc_id long, text_crc32 long, chunk int, entry_token string, entry_reach int, exit_token string, exit_reach int")
+        .groupBy("text_key")
+        .applyInArrow(scan, "text_key string, chunk int, entry_token string, entry_reach int, exit_token string, exit_reach int")
     )
     parts = chunks.join(states, key).select(
         *key, traced.asNondeterministic()("left", "body", "right", "entry_token", "entry_reach", "exit_token", "exit_reach").alias("ids")
     )
-    joined = parts.groupBy("doc_id", "text_crc32").agg(F.sort_array(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
+    joined = parts.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
     ids = F.unhex(F.array_join(F.transform("parts", lambda p: F.hex(p["ids"])), ""))
     short = rows.where(~is_long).select("doc_id", "text_crc32", whole.asNondeterministic()("text").alias("ids"))
-    return short.unionByName(joined.select("doc_id", "text_crc32", ids.alias("ids")))
+    found = long.select("doc_id", "text_crc32", "text_key").join(joined.select("text_key", ids.alias("ids")), "text_key")
+    return short.unionByName(found.drop("text_key"))
 
 
 def _named(state: State) -> dict:

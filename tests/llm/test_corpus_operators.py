@@ -239,3 +239,15 @@ def test_repeated_rows_are_kept_once(spark):
     docs = spark.createDataFrame([*rows, *rows], "doc_id long, text string")
     left = corpus_pipeline.one_of_each(spark, docs, "")
     assert sorted(map(tuple, left.collect()), key=repr) == sorted(rows, key=repr)
+
+
+
+def test_long_rows_without_id_or_repeated_come_back(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    text = sentence(200)
+    rows = spark.createDataFrame([(1, text), (1, text), (None, text), (None, "short"), (2, text + " more")], "doc_id long, text string")
+    found = sentencepiece_scan.encoded(rows, path, chunk_chars=300).collect()
+    assert sorted(str(r.doc_id) for r in found) == ["1", "1", "2", "None", "None"]
+    library = SentencePieceProcessor(model_file=path)
+    expected = [library.encode(t) for t in (text, text, text, "short", text + " more")]
+    assert sorted(np.frombuffer(r.ids, "<u4").tolist() for r in found) == sorted(expected)
