@@ -3,9 +3,10 @@
 A multinomial logistic regression over hashed word pairs tells the families
 apart.  It learns from the public notices below, from pieces of them, and from
 ordinary paragraphs of the corpus itself.  A paragraph that reads like a
-notice but fits no family well enough is *unknown*.  What counts as well
-enough is calibrated on ordinary paragraphs that training did not see.  A
-prediction is confirmed by comparing the paragraph with the family's notices.
+notice but fits no family well enough is *unknown*.  How much like a notice it
+must read is calibrated on all paragraphs of the corpus that share little with
+any notice.  A prediction is confirmed by comparing the paragraph with the
+family's notices.
 
 Everything here is a DataFrame operation.
 """
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstream.llm.expressions import given, words
@@ -64,10 +65,10 @@ NOTICES = {
 }
 ORDINARY = "none"
 FEATURES = 1 << 13
-# Documents whose paragraphs stand for ordinary text in training, and as many for calibration.
+# Different texts whose paragraphs stand for ordinary text in training.
 ORDINARY_DOCUMENTS = 400
-# Of ordinary paragraphs, at most this share may be taken for a notice.
-FALSE_ALARMS = 0.001
+# Of ordinary paragraphs, at most this share may be taken for a notice, and none that is less likely one than not.
+FALSE_ALARMS, NOTICE_PROBABILITY = 0.001, 0.5
 # A family must be this likely, and share this much of a notice's word pairs with the paragraph.
 FAMILY_PROBABILITY, CONFIRMING_SHARE = 0.5, 0.5
 # With less than this in common, a paragraph is no notice at all.
@@ -94,19 +95,31 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 class LicenceModel:
     families: list[str]
     regression: LogisticRegressionModel
-    notice_probability: float
 
 
 def _vectors(rows: DataFrame) -> DataFrame:
     return HashingTF(inputCol="pairs", outputCol="features", numFeatures=FEATURES, binary=True).transform(rows)
 
 
+def _is_ordinary(spark: SparkSession, pairs: Column) -> Column:
+    """Whether less than a third of ``pairs`` occur in notices."""
+    known = F.array_distinct(F.concat(*[word_pairs(F.lit(t)) for texts in NOTICES.values() for t in texts]))
+    constant = F.lit(spark.range(1).select(known).first()[0])  # else each row would work it out anew
+    return 3 * F.size(F.array_intersect(pairs, constant)) < F.size(pairs)
+
+
+def sample_texts(docs: DataFrame, count: int) -> DataFrame:
+    """``doc_id, text``: the ``count`` different texts with the smallest hashes, which stand in for ids."""
+    hashed = docs.where(F.length("text") > 0).select(F.xxhash64("text").alias("doc_id"), "text")
+    least = hashed.select("doc_id").distinct().orderBy("doc_id").limit(count)
+    return hashed.join(F.broadcast(least), "doc_id").dropDuplicates(["doc_id"])
+
+
 def train(docs: DataFrame, ordinary_documents: int = ORDINARY_DOCUMENTS) -> LicenceModel:
     """Learn the families from ``NOTICES`` and ordinary text from a few documents of ``docs``.
 
-    The ``2 * ordinary_documents`` documents with the smallest text hashes are
-    read.  Their paragraphs that share a third of a notice's word pairs are
-    left out.
+    ``ordinary_documents`` different texts are read.  Paragraphs that have a
+    third of their word pairs from notices are left out.
     """
     spark = docs.sparkSession
     families = [ORDINARY, *NOTICES]
@@ -115,24 +128,13 @@ def train(docs: DataFrame, ordinary_documents: int = ORDINARY_DOCUMENTS) -> Lice
     w = words(F.col("text"))
     stretches = F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - 7, F.lit(1)), F.lit(2)), lambda i: F.array_join(F.slice(w, i, F.lit(8)), " "))
     positive = notices.select("label", F.explode(F.array_distinct(F.concat(F.array("text"), stretches))).alias("text"))
-    all_pairs = notices.agg(F.array_distinct(F.flatten(F.collect_list(word_pairs(F.col("text"))))).alias("known"))
-
-    order = F.xxhash64("text")
-    sample = docs.where(F.length("text") > 0).select("doc_id", "text").orderBy(order, "doc_id").limit(2 * ordinary_documents)
-    ordinary = (
-        paragraphs(sample)
-        .select(F.lit(0).alias("label"), F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2)).alias("half"), word_pairs(F.col("text")).alias("pairs"))
-        .join(F.broadcast(all_pairs), F.lit(True))
-        .where(3 * F.size(F.array_intersect("pairs", "known")) < F.size("pairs"))
-        .drop("known")
-    )
-    ordinary = materialized(_vectors(ordinary.distinct()))
+
+    ordinary = paragraphs(sample_texts(docs, ordinary_documents)).select(F.lit(0).alias("label"), word_pairs(F.col("text")).alias("pairs"))
+    ordinary = _vectors(ordinary.where(_is_ordinary(spark, F.col("pairs"))).distinct())
     training = _vectors(positive.select("label", word_pairs(F.col("text")).alias("pairs"))).select("label", "features", F.lit(1.0).alias("weight"))
-    training = materialized(training.unionByName(ordinary.where("half = 0").select("label", "features", F.lit(0.1).alias("weight"))))
+    training = materialized(training.unionByName(ordinary.select("label", "features", F.lit(0.1).alias("weight"))))
     regression = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.002, elasticNetParam=0.5, maxIter=30).fit(training)
-    seen = regression.transform(ordinary.where("half = 1")).select((1 - vector_to_array("probability")[0]).alias("notice"))
-    limit = seen.agg(F.percentile("notice", F.lit(1 - FALSE_ALARMS))).first()[0]
-    return LicenceModel(families, regression, max(0.5, limit or 0.0))
+    return LicenceModel(families, regression)
 
 
 def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
@@ -146,7 +148,12 @@ def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """
     rows = paragraphs(docs).withColumn("pairs", word_pairs(F.col("text")))
     scores = model.regression.transform(_vectors(rows)).select("doc_id", "paragraph", "text", "pairs", vector_to_array("probability").alias("p"))
-    found = scores.where(1 - F.get("p", F.lit(0)) >= model.notice_probability)
+    scores = scores.withColumn("notice", 1 - F.get("p", F.lit(0)))
+    # one pass over all paragraphs: a number for each, and the few that may be notices in full
+    likely = F.when(F.col("notice") >= NOTICE_PROBABILITY, F.struct(*scores.columns))
+    scores = materialized(scores.select(F.when(_is_ordinary(docs.sparkSession, F.col("pairs")), F.col("notice")).alias("ordinary"), likely.alias("likely")))
+    limit = scores.agg(F.percentile_approx("ordinary", 1 - FALSE_ALARMS, round(100 / FALSE_ALARMS))).first()[0]
+    found = scores.select("likely.*").where(F.col("notice") >= max(NOTICE_PROBABILITY, limit or 0.0))
     best = F.array_max(F.transform(F.slice("p", 2, len(model.families)), lambda p, i: F.struct(p.alias("p"), i.alias("i"))))
     named = found.withColumn("best", best).select(
         "doc_id",

@@ -251,3 +251,10 @@ def test_long_rows_without_id_or_repeated_come_back(spark):
     library = SentencePieceProcessor(model_file=path)
     expected = [library.encode(t) for t in (text, text, text, "short", text + " more")]
     assert sorted(np.frombuffer(r.ids, "<u4").tolist() for r in found) == sorted(expected)
+
+
+
+def test_copies_do_not_fill_the_licence_sample(spark):
+    texts = [sentence(20) for _ in range(30)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 30)], "doc_id long, text string")
+    assert len({r.text for r in licences.sample_texts(docs, 20).collect()}) == 20
