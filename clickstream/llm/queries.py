@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstream.llm import licences, line_dedup, near_duplicates, packing, rendezvous, sentencepiece_scan, token_fertility, toxicity
+from clickstream.llm import (
+    fill_in_middle,
+    licences,
+    line_dedup,
+    near_duplicates,
+    packing,
+    rendezvous,
+    repeated_text,
+    sentencepiece_scan,
+    token_fertility,
+    toxicity,
+)
 from clickstream.llm.graphs import materialized
 from clickstream.sources.tables import read_table
 
@@ -111,3 +122,24 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32("ids").alias("ids_crc32"),
         (F.crc32(back.cast("binary")) == F.col("text_crc32")).alias("reads_back"),
     )
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its middle lines moved to the end, and the text read back from that."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", fill_in_middle.rearranged(F.col("text"), F.col("doc_id")).alias("moved"))
+    back = fill_in_middle.restored(F.col("moved.text"), F.col("moved.form"))
+    return docs.select(
+        "doc_id",
+        F.col("moved.lines").alias("n"),
+        "moved.form",
+        "moved.prefix_chars",
+        "moved.middle_chars",
+        F.sha2(F.col("moved.text").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(back.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands elsewhere too in strings of 200 bytes, and what is left without it."""
+    left = repeated_text.without_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
