@@ -12,8 +12,9 @@ only pieces with equal anchors need comparing:
 * different pieces around one anchor are laid side by side, and a suffix array
   over them finds what they share (:mod:`clickstream.llm.suffix_array`);
 * where more than ``BUCKET_PIECES`` different pieces share an anchor, as around
-  a common phrase, equal windows are found by their hashes instead, which
-  needs no group of pieces in one place.
+  a common phrase, each is compared with the first of them, and windows that
+  this leaves open are counted by their hashes.  That needs no group of pieces
+  in one place.
 """
 
 from __future__ import annotations
@@ -128,6 +129,9 @@ def _all_pieces(texts: DataFrame, span: int) -> DataFrame:
 
 # ------------------------------------------------------------------ pieces around one anchor
 
+_FOUND = "doc_id long, start long, length long"
+
+
 def _side_by_side(bucket: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pieces of a bucket as rows of symbols, the columns at which these begin, and each row's first byte.
 
@@ -197,23 +201,49 @@ def _shared_in_buckets(pieces: DataFrame, span: int) -> DataFrame:
             yield shared_spans(buckets, span)
 
     buckets = pieces.groupBy("anchor").agg(F.collect_list(F.struct("doc_id", "start", "lead", "bytes")).alias("bucket"))
-    return buckets.select("bucket").mapInArrow(run, "doc_id long, start long, length long")
+    return buckets.select("bucket").mapInArrow(run, _FOUND)
+
+
+def common_part(piece: dict, other: dict) -> tuple[int, int]:
+    """Where the bytes around its anchor that ``piece`` shares with ``other`` begin and end in it."""
+    shift = piece["lead"] - other["lead"]
+    low, high = max(0, shift), min(len(piece["bytes"]), len(other["bytes"]) + shift)
+    own = np.frombuffer(piece["bytes"][low:high], np.uint8)
+    differs = low + np.flatnonzero(own != np.frombuffer(other["bytes"][low - shift : high - shift], np.uint8))
+    middle = np.searchsorted(differs, piece["lead"])
+    return (differs[middle - 1] + 1 if middle else low), (differs[middle] if middle < len(differs) else high)
 
 
 def _shared_windows(pieces: DataFrame, span: int) -> DataFrame:
-    """What :func:`shared_spans` gives, from the hashes of all windows; no pieces need to meet."""
+    """What :func:`shared_spans` gives, without pieces that have to meet.
+
+    Every piece is compared with the first one around its anchor.  Windows
+    that the two don't share are counted by their hashes.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, start, piece in zip(*(c.to_pylist() for c in batch.columns)):
-                windows = range(len(piece) - span + 1)
-                digests = [xxhash.xxh3_128_digest(piece[i : i + span]) for i in windows]
-                places = np.arange(start, start + len(windows))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(places), doc)), pa.array(places), pa.array(digests)], ["doc_id", "start", "window"])
-
-    windows = written(pieces.select("doc_id", "start", "bytes").mapInArrow(run, "doc_id long, start long, window binary"))
-    often = windows.groupBy("window").count().where("count > 1").select("window")
-    return windows.join(often, "window").select("doc_id", "start", F.lit(span).cast("long").alias("length"))
+            for piece, first in zip(*(c.to_pylist() for c in batch.columns)):
+                begin, end = common_part(piece, first)
+                shared = end - begin >= span and piece != first
+                windows = [i for i in range(len(piece["bytes"]) - span + 1) if not (shared and begin <= i <= end - span)]
+                docs, starts = [piece["doc_id"]] * len(windows), [piece["start"] + i for i in windows]
+                digests = [xxhash.xxh3_128_digest(piece["bytes"][i : i + span]) for i in windows]
+                lengths = [span] * len(windows)
+                if shared:
+                    docs += [piece["doc_id"], first["doc_id"]]
+                    starts += [piece["start"] + begin, first["start"] + begin - piece["lead"] + first["lead"]]
+                    lengths += [end - begin] * 2
+                    digests += [None] * 2
+                arrays = [pa.array(docs, pa.int64()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(digests, pa.binary())]
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "start", "length", "window"])
+
+    piece = F.struct("doc_id", "start", "lead", "bytes")
+    firsts = pieces.groupBy("anchor").agg(F.min(piece).alias("first"))
+    windows = written(pieces.select("anchor", piece.alias("piece")).join(firsts, "anchor").select("piece", "first").mapInArrow(run, f"{_FOUND}, window binary"))
+    often = windows.where("window IS NOT NULL").groupBy("window").count().where("count > 1").select("window")
+    found = windows.where("window IS NULL").drop("window").distinct()
+    return found.unionByName(windows.join(often, "window").drop("window"))
 
 
 # ------------------------------------------------------------------ texts
