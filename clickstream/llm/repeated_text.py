@@ -12,14 +12,16 @@ only pieces with equal anchors need comparing:
 * different pieces around one anchor are laid side by side, and a suffix array
   over them finds what they share (:mod:`clickstream.llm.suffix_array`);
 * where more than ``BUCKET_PIECES`` different pieces share an anchor, as around
-  a common phrase, each is compared with the first of them, and windows that
-  this leaves open are counted by their hashes.  That needs no group of pieces
-  in one place.
+  a common phrase, each is compared with the first of them.  What this leaves
+  open falls into smaller groups with longer anchors.  If one of them is still
+  too large, its windows are counted by their hashes, which needs no group of
+  pieces in one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -214,36 +216,63 @@ def common_part(piece: dict, other: dict) -> tuple[int, int]:
     return (differs[middle - 1] + 1 if middle else low), (differs[middle] if middle < len(differs) else high)
 
 
-def _shared_windows(pieces: DataFrame, span: int) -> DataFrame:
-    """What :func:`shared_spans` gives, without pieces that have to meet.
+def _opened(piece: dict, first: dict, span: int) -> Iterator[tuple]:
+    """``piece`` after a comparison with the first one around its anchor: rows of ``_OPENED``.
 
-    Every piece is compared with the first one around its anchor.  Windows
-    that the two don't share are counted by their hashes.
+    A span that both share is found for both.  Every other window holds the
+    nearest byte, on one side of the anchor, in which the two differ.  So do
+    all windows equal to it, and the bytes from there to the anchor's other
+    end are a longer anchor for them.
     """
+    if piece == first:
+        return
+    doc, start, lead, text = piece["doc_id"], piece["start"], piece["lead"], piece["bytes"]
+    begin, end = common_part(piece, first)
+    if end - begin >= span:
+        yield None, doc, start + begin, end - begin, None, None
+        yield None, first["doc_id"], first["start"] + begin - lead + first["lead"], end - begin, None, None
+    last = len(text) - span
+    anchor = text[lead : lead + anchor_bytes(span)]
+    if begin > 0:
+        left = text[: min(begin - 1, last) + span]
+        yield xxhash.xxh3_64_intdigest(b"<" + text[begin - 1 : lead] + anchor) >> 1, doc, start, len(left), lead, left
+    inside = max(begin, end - span + 1)
+    if end < len(text) and inside <= last:
+        right = text[inside:]
+        yield xxhash.xxh3_64_intdigest(b">" + text[lead : end + 1]) >> 1, doc, start + inside, len(right), lead - inside, right
+
+
+_OPENED = "anchor long, doc_id long, start long, length long, lead int, bytes binary"
+
+
+def _with_longer_anchors(pieces: DataFrame, span: int) -> DataFrame:
+    """Pieces in smaller groups, and rows without an anchor for spans that are found on the way."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fields = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("lead", pa.int32()), ("bytes", pa.binary())])
         for batch in batches:
-            for piece, first in zip(*(c.to_pylist() for c in batch.columns)):
-                begin, end = common_part(piece, first)
-                shared = end - begin >= span and piece != first
-                windows = [i for i in range(len(piece["bytes"]) - span + 1) if not (shared and begin <= i <= end - span)]
-                docs, starts = [piece["doc_id"]] * len(windows), [piece["start"] + i for i in windows]
-                digests = [xxhash.xxh3_128_digest(piece["bytes"][i : i + span]) for i in windows]
-                lengths = [span] * len(windows)
-                if shared:
-                    docs += [piece["doc_id"], first["doc_id"]]
-                    starts += [piece["start"] + begin, first["start"] + begin - piece["lead"] + first["lead"]]
-                    lengths += [end - begin] * 2
-                    digests += [None] * 2
-                arrays = [pa.array(docs, pa.int64()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(digests, pa.binary())]
-                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "start", "length", "window"])
+            rows = [row for piece, first in zip(*(c.to_pylist() for c in batch.columns)) for row in _opened(piece, first, span)]
+            yield pa.RecordBatch.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
 
     piece = F.struct("doc_id", "start", "lead", "bytes")
     firsts = pieces.groupBy("anchor").agg(F.min(piece).alias("first"))
-    windows = written(pieces.select("anchor", piece.alias("piece")).join(firsts, "anchor").select("piece", "first").mapInArrow(run, f"{_FOUND}, window binary"))
-    often = windows.where("window IS NOT NULL").groupBy("window").count().where("count > 1").select("window")
-    found = windows.where("window IS NULL").drop("window").distinct()
-    return found.unionByName(windows.join(often, "window").drop("window"))
+    return pieces.select("anchor", piece.alias("piece")).join(firsts, "anchor").select("piece", "first").mapInArrow(run, _OPENED)
+
+
+def _shared_windows(pieces: DataFrame, span: int) -> DataFrame:
+    """What :func:`shared_spans` gives, from the hashes of all windows; no pieces need to meet."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, start, piece in zip(*(c.to_pylist() for c in batch.columns)):
+                windows = range(len(piece) - span + 1)
+                digests = [xxhash.xxh3_128_digest(piece[i : i + span]) for i in windows]
+                places = np.arange(start, start + len(windows))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(places), doc)), pa.array(places), pa.array(digests)], ["doc_id", "start", "window"])
+
+    windows = written(pieces.select("doc_id", "start", "bytes").mapInArrow(run, "doc_id long, start long, window binary"))
+    often = windows.groupBy("window").count().where("count > 1").select("window")
+    return windows.join(often, "window").select("doc_id", "start", F.lit(span).cast("long").alias("length"))
 
 
 # ------------------------------------------------------------------ texts
@@ -282,10 +311,16 @@ def repeated_spans(texts: DataFrame, span: int = SPAN_BYTES, bucket_pieces: int
     different = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     bytes_ = F.substring("text", F.col("start").cast("int") + 1, F.col("length")).alias("bytes")
     compared = kinds.join(different, "anchor").select("anchor", "kinds", "piece.*").join(texts, "doc_id")
-    compared = compared.select("anchor", "kinds", "doc_id", "start", "lead", bytes_)
-    parts = _shared_in_buckets(compared.where(F.col("kinds") <= bucket_pieces), span)
-    often = _shared_windows(compared.where(F.col("kinds") > bucket_pieces), span)
-    return inside.unionByName(whole).unionByName(parts).unionByName(often)
+    fields = ["anchor", "kinds", "doc_id", "start", "lead"]
+    compared = compared.select(*fields, bytes_)
+    opened = written(_with_longer_anchors(compared.where(F.col("kinds") > bucket_pieces), span))
+    groups = opened.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    longer = opened.join(groups, "anchor").select(*fields, "bytes")
+    few = F.col("kinds") <= bucket_pieces
+    parts = _shared_in_buckets(compared.where(few).unionByName(longer.where(few)), span)
+    often = _shared_windows(longer.where(~few), span)
+    firsts = opened.where("anchor IS NULL").select(*found).distinct()
+    return reduce(DataFrame.unionByName, [inside, whole, firsts, parts, often])
 
 
 def without_repeats(docs: DataFrame, span: int = SPAN_BYTES, bucket_pieces: int = BUCKET_PIECES) -> DataFrame:
