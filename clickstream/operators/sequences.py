@@ -24,10 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstream.functions.text import LOGIN_WARNING
-from clickstream.operators.ordered import ordered_positions, time_block
+from clickstream.operators.ordered import ordered_positions, running_max, seq_block, time_block
 
 FAIL = "fail"
 SUCCESS = "success"
+# Events of a user that are searched together for the start of a run.
+RUN_BLOCK = 4096
 
 
 def is_fail(col: str = "event_type") -> Column:
@@ -147,6 +149,24 @@ def nth_later_success(events: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
+def success_after_fails(events: DataFrame, n: int = 2) -> DataFrame:
+    """Successes right after at least ``n`` unbroken fails of the same user.
+
+    ``events`` are numbered by :func:`sequence_positions`.  The last event that
+    was no fail is carried from block to block, so a run of fails may be of any
+    length.  ``seq, user_id, ip, fails, first_fail_time, success_time``; ``fails``
+    is the length of the whole run.
+    """
+    broken = events.withColumn("_other", F.when(~F.col("fail"), F.col("pos")))
+    seen = running_max(broken, "_other", "_last_other", order="pos", partition=["user_id"], block=seq_block("pos", RUN_BLOCK))
+    run_start = F.coalesce("_last_other", F.lit(0)) + 1
+    alerts = seen.where(is_success()).withColumn("_first", run_start).withColumn("fails", F.col("pos") - run_start).where(F.col("fails") >= n)
+    first = events.where("fail").select("user_id", F.col("pos").alias("_first"), F.unix_seconds("ts").alias("first_fail_time"))
+    return alerts.join(first, ["user_id", "_first"]).select(
+        "seq", "user_id", "ip", "fails", "first_fail_time", F.unix_seconds("ts").alias("success_time")
+    )
+
+
 def pattern_candidates(events: DataFrame, successes: int = 3) -> DataFrame:
     """Every (adjacent fail pair, branch) of the full pattern with how far it got.
 

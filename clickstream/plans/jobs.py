@@ -20,6 +20,7 @@ from clickstream.operators import clicks as clk
 from clickstream.operators import lateness as late
 from clickstream.operators import sequences as seqs
 from clickstream.operators import visitors as vis
+from clickstream.operators import visits
 from clickstream.operators.ranking import window_topn
 from clickstream.operators.revisions import ranking_revisions
 from clickstream.operators.running import keyed_running_sum as _keyed_running_sum
@@ -358,6 +359,11 @@ def sequence_not_next(spark: SparkSession, data_dir: str) -> DataFrame:
     return seqs.fail_not_followed_by_fail(_login_events(spark, data_dir))
 
 
+def login_takeover_alerts(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """Successful logins right after ``n`` or more failed ones: a password may have been guessed."""
+    return seqs.success_after_fails(seqs.sequence_positions(ingest_logins(spark, data_dir), persist=False), n)
+
+
 def sequence_consecutive(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     return seqs.consecutive_fails(_login_events(spark, data_dir), n)
 
@@ -437,3 +443,15 @@ def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     cohorts = first.groupBy("first_day").agg(F.count(F.lit(1)).alias("size"))
     back = days.join(first, "user_id").groupBy("first_day", "day").agg(F.count(F.lit(1)).alias("visitors"))
     return back.join(cohorts, "first_day").select("first_day", "day", "visitors", (F.col("visitors") / F.col("size")).alias("share"))
+
+
+# ------------------------------------------------------------------ visits and purchases
+
+def user_sessions(spark: SparkSession, data_dir: str, idle_seconds: int = visits.IDLE_SECONDS) -> DataFrame:
+    """Every user's visits, with their length, the items seen and the purchases made."""
+    return visits.user_sessions(ingest_user_behavior(spark, data_dir), idle_seconds)
+
+
+def buy_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase with the buyer's latest earlier view of the item and the seconds in between."""
+    return visits.attributed_purchases(ingest_user_behavior(spark, data_dir))

@@ -333,7 +333,32 @@ SELECT first_day, day, count(*) AS visitors,
        count(*) / max(count(*)) FILTER (day = first_day) OVER (PARTITION BY first_day) AS share
 FROM seen GROUP BY 1, 2"""
 
+USER_SESSIONS_SQL = f"""
+WITH {BEHAVIOR_ROWS},
+gaps AS (SELECT *, secs - lag(secs) OVER (PARTITION BY user_id ORDER BY secs, seq) AS idle FROM behavior),
+visits AS (SELECT *, count(*) FILTER (idle IS NULL OR idle > 1800) OVER (PARTITION BY user_id ORDER BY secs, seq) AS visit FROM gaps)
+SELECT user_id, to_timestamp(min(secs)) AS session_start, to_timestamp(max(secs)) AS session_end, count(*) AS events,
+       count(DISTINCT item_id) AS items, count(*) FILTER (behavior = 'buy') AS buys
+FROM visits GROUP BY user_id, visit"""
+
+BUY_ATTRIBUTION_SQL = f"""
+WITH {BEHAVIOR_ROWS},
+seen AS (SELECT *, last_value(CASE WHEN behavior = 'pv' THEN {{'seq': seq, 'secs': secs}} END IGNORE NULLS) OVER (
+  PARTITION BY user_id, item_id ORDER BY secs, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS view FROM behavior)
+SELECT seq, user_id, item_id, view.seq AS view_seq, secs - view.secs AS seconds FROM seen WHERE behavior = 'buy'"""
+
+LOGIN_TAKEOVER_ALERTS_SQL = f"""
+WITH {LOGIN_ROWS},
+runs AS (SELECT *, coalesce(max(CASE WHEN NOT fail THEN pos END) OVER (
+  PARTITION BY user_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS broken FROM ev)
+SELECT r.seq, r.user_id, r.ip, r.pos - r.broken - 1 AS fails, f.secs AS first_fail_time, r.secs AS success_time
+FROM runs r JOIN ev f ON f.user_id = r.user_id AND f.pos = r.broken + 1
+WHERE r.success AND r.pos - r.broken - 1 >= 2"""
+
 ORACLE_SQL = {
+    "user_sessions": USER_SESSIONS_SQL,
+    "buy_attribution": BUY_ATTRIBUTION_SQL,
+    "login_takeover_alerts": LOGIN_TAKEOVER_ALERTS_SQL,
     "windowed_count": WINDOWED_COUNT_SQL,
     "hot_items_topn": HOT_ITEMS_TOPN_SQL,
     "hot_categories_topn": HOT_CATEGORIES_TOPN_SQL,

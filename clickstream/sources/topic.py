@@ -57,17 +57,17 @@ def decode_kafka_records(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     )
 
 
+def as_delivered(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """A captured topic table in the shape that the topic delivers, with a binary value."""
+    return messages.select(
+        *keep, "partition", "offset", F.col("msg_time").alias("timestamp"), F.col("value").cast("binary").alias("value")
+    )
+
+
 def captured_messages(messages: DataFrame) -> DataFrame:
     """A captured topic table as the message frame: ``seq, partition, offset, msg_time, value``.
 
-    The table is first put in the shape Kafka delivers (binary value) and
-    decoded by the same code the live stream uses.
+    The table is first put in the shape the topic delivers and decoded by the
+    same code the live stream uses.
     """
-    as_kafka = messages.select(
-        "seq",
-        "partition",
-        "offset",
-        F.col("msg_time").alias("timestamp"),
-        F.col("value").cast("binary").alias("value"),
-    )
-    return decode_kafka_records(as_kafka, keep=("seq",))
+    return decode_kafka_records(as_delivered(messages, keep=("seq",)), keep=("seq",))

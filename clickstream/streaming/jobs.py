@@ -16,17 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickstream.functions.fields import format_window_end
+from clickstream.operators.clicks import DEFAULT_MAX_COUNT, blacklist_warnings
 from clickstream.operators.ordered import dense_positions
 from clickstream.sources import ingest
 from clickstream.sources.tables import read_table
+from clickstream.sources.topic import as_delivered, decode_kafka_records
 from clickstream.streaming import stateful
 from clickstream.streaming import steps
+from clickstream.streaming.click_cap import CAPPED_SCHEMA, GRACE_MS, capped_clicks, capped_stream
+from clickstream.streaming.landing import HISTORY_SCHEMA, landing
 from clickstream.streaming.micro_batch import MicroBatchJob
 from clickstream.streaming.replay import new_run_folder, replay
 
 BEHAVIOR_SCHEMA = "seq bigint, user_id bigint, item_id bigint, category_id int, behavior string, ts timestamp"
 ACCESS_SCHEMA = "seq bigint, ip string, user_id string, ts timestamp, method string, url string"
-CLICK_SCHEMA = "seq bigint, user_id bigint, ad_id bigint, province string, city string, ts timestamp"
 LOGIN_SCHEMA = "seq bigint, user_id bigint, ip string, event_type string, ts timestamp"
 
 # A micro-batch has room for 2^36 messages.
@@ -54,6 +57,22 @@ def _run_micro_batches(spark: SparkSession, data_dir: str, table: str, name: str
     return job
 
 
+# ------------------------------------------------------------------ history
+
+def behavior_topic_landing(spark: SparkSession, data_dir: str, chunks: int = 4, run: str | None = None) -> DataFrame:
+    """The history table after the captured topic has been delivered: every behaviour record once, by day.
+
+    Messages that did not parse are in the folder ``quarantine`` beside it.
+    """
+    run = run or new_run_folder(spark, "behavior_topic_landing")
+
+    def writer(captured: DataFrame) -> DataStreamWriter:
+        return landing(decode_kafka_records(as_delivered(captured)), f"{run}/history", f"{run}/quarantine")
+
+    replay(read_table(spark, data_dir, "behavior_msgs"), f"{run}/input", f"{run}/checkpoint", writer, chunks)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{run}/history")
+
+
 # ------------------------------------------------------------------ rankings
 
 def in_arrival_order(messages: DataFrame, batch_id: int) -> DataFrame:
@@ -141,30 +160,64 @@ def hourly_uv_bloom_stream(spark: SparkSession, data_dir: str, delay_ms: int = 1
 
 # ------------------------------------------------------------------ ad clicks
 
-def ad_clicks_by_province_stream(
-    spark: SparkSession, data_dir: str, max_count: int = 100, delay_ms: int = 1, chunks: int = 4
+def cap_clicks(spark: SparkSession, data_dir: str, run: str, max_count: int = DEFAULT_MAX_COUNT, chunks: int = 4, grace_ms: int = GRACE_MS) -> str:
+    """Replay the clicks through the daily cap; returns the table that it writes, a folder per status."""
+    out = f"{run}/clicks"
+
+    def writer(raw: DataFrame) -> DataStreamWriter:
+        capped = capped_stream(ingest.parse_ad_clicks(raw).valid, max_count, grace_ms)
+        return capped.writeStream.format("parquet").option("path", out).partitionBy("status")
+
+    with stateful.rocksdb_state(spark):
+        replay(read_table(spark, data_dir, "ad_click_lines"), f"{run}/input", f"{run}/checkpoint", writer, chunks)
+    return out
+
+
+def _capped(spark: SparkSession, data_dir: str, name: str, run: str | None, max_count: int, chunks: int) -> DataFrame:
+    run = run or new_run_folder(spark, name)
+    table = spark.read.schema(CAPPED_SCHEMA).parquet(cap_clicks(spark, data_dir, run, max_count, chunks))
+    return capped_clicks(table, max_count)
+
+
+def daily_click_cap_stream(
+    spark: SparkSession, data_dir: str, max_count: int = DEFAULT_MAX_COUNT, chunks: int = 4, run: str | None = None
 ) -> DataFrame:
-    """Capped clicks per province per 60 min / 5 s window; warnings are the job's second output."""
-    step = steps.province_clicks_step(max_count, 3_600_000, 5_000, delay_ms)
-    job = _run_micro_batches(spark, data_dir, "ad_click_lines", "ad_clicks_by_province_stream", step, CLICK_SCHEMA, chunks)
-    counts = job.output("counts")
-    return counts.select(format_window_end("window_end").alias("window_end"), "province", "cnt")
+    """Every click labelled under the daily cap, in arrival order.
 
+    With ``run``, a folder of an earlier run, the job goes on where that one stopped.
+    """
+    return _capped(spark, data_dir, "daily_click_cap_stream", run, max_count, chunks).select("seq", "user_id", "ad_id", "day", "click_no", "status")
 
-def daily_click_cap_stream(spark: SparkSession, data_dir: str, max_count: int = 100, chunks: int = 4) -> DataFrame:
-    """Every click labelled under the daily cap; passed clicks and warnings also go to their own sinks."""
-    job = _run_micro_batches(
-        spark, data_dir, "ad_click_lines", "daily_click_cap_stream", steps.click_cap_step(max_count), CLICK_SCHEMA, chunks
-    )
-    return job.output("labels").select("seq", "user_id", "ad_id", "day", "click_no", "status")
 
+def ad_blacklist_warnings_stream(
+    spark: SparkSession, data_dir: str, max_count: int = DEFAULT_MAX_COUNT, chunks: int = 4, run: str | None = None
+) -> DataFrame:
+    """One warning per user, ad and day: the first click over the cap."""
+    return blacklist_warnings(_capped(spark, data_dir, "ad_blacklist_warnings_stream", run, max_count, chunks), max_count)
 
-def ad_blacklist_warnings_stream(spark: SparkSession, data_dir: str, max_count: int = 100, chunks: int = 4) -> DataFrame:
-    """One warning per user, ad and day, from the warning sink of the click cap."""
-    job = _run_micro_batches(
-        spark, data_dir, "ad_click_lines", "ad_blacklist_warnings_stream", steps.click_cap_step(max_count), CLICK_SCHEMA, chunks
-    )
-    return job.output("warnings").select("user_id", "ad_id", "day", "seq", "msg")
+
+def ad_clicks_by_province_stream(
+    spark: SparkSession, data_dir: str, max_count: int = DEFAULT_MAX_COUNT, delay_ms: int = 1, chunks: int = 4, run: str | None = None
+) -> DataFrame:
+    """Capped clicks per province per 60 min / 5 s window.
+
+    A second query follows the table that the cap writes.
+    """
+    run = run or new_run_folder(spark, "ad_clicks_by_province_stream")
+    clicks = cap_clicks(spark, data_dir, run, max_count, chunks)
+    job = MicroBatchJob(spark, f"{run}/job", steps.province_clicks_step(3_600_000, 5_000, delay_ms), CAPPED_SCHEMA)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        # numbers of late clicks depend on totals written before
+        everything = capped_clicks(spark.read.schema(CAPPED_SCHEMA).parquet(clicks), max_count)
+        late = everything.join(batch.where("status = 'late'").select("seq"), "seq", "left_semi").select(*batch.columns)
+        job.process(batch.where("status IN ('pass', 'warn', 'drop')").unionByName(late), batch_id)
+
+    query = spark.readStream.schema(CAPPED_SCHEMA).parquet(clicks).writeStream.foreachBatch(count)
+    query.option("checkpointLocation", f"{run}/counts-checkpoint").trigger(availableNow=True).start().awaitTermination()
+    job.finish()
+    counts = job.latest("counts", ["window_end", "province"])
+    return counts.select(format_window_end("window_end").alias("window_end"), "province", "cnt")
 
 
 # ------------------------------------------------------------------ running totals

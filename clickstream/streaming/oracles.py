@@ -90,7 +90,13 @@ LOGIN_FAIL_FULL_PATTERN_STREAM_SQL = _over_kept(LOGIN_FAIL_FULL_PATTERN_SQL)
 KEYED_RUNNING_SUM_STREAM_SQL = KEYED_RUNNING_SUM_SQL
 
 # Query name -> the SQL that states its final result.
+BEHAVIOR_TOPIC_LANDING_SQL = f"""
+WITH {BEHAVIOR_ROWS}
+SELECT DISTINCT user_id, item_id, category_id, behavior, to_timestamp(secs) AS ts,
+       CAST(to_timestamp(86400 * floor(secs / 86400)) AS DATE) AS day FROM behavior"""
+
 STREAM_ORACLE_SQL = {
+    "behavior_topic_landing": BEHAVIOR_TOPIC_LANDING_SQL,
     "hot_items_topn_stream": HOT_ITEMS_TOPN_STREAM_SQL,
     "hot_pages_topn_stream": HOT_PAGES_TOPN_STREAM_SQL,
     "hourly_uv_exact_stream": HOURLY_UV_EXACT_STREAM_SQL,

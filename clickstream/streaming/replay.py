@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from clickstream.sources.sinks import path_exists
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names.
@@ -50,17 +52,28 @@ def arrival_chunks(table: DataFrame, chunks: int = 4, order: str = "seq") -> Ite
 
 
 def replay(
-    table: DataFrame, folder: str, checkpoint: str, writer: Callable[[DataFrame], DataStreamWriter], chunks: int = 4
+    table: DataFrame, folder: str, checkpoint: str, writer: Callable[[DataFrame], DataStreamWriter], chunks: int = 4, order: str = "seq"
 ) -> None:
     """Feed ``table`` to a continuous job as a live source would, in ``chunks`` micro-batches.
 
     Each chunk is copied into ``folder`` by as many tasks as it has
     partitions.  The query that ``writer`` sets up then resumes from
     ``checkpoint``, takes all new files as one micro-batch and stops, so the
-    order of batches does not rest on the files' times.
+    order of batches does not rest on the files' times.  Rows that an earlier
+    replay has copied into the same folder are not fed again.
     """
-    for chunk in arrival_chunks(table, chunks):
+    spark = table.sparkSession
+
+    def feed() -> None:
+        stream = spark.readStream.schema(table.schema).parquet(folder)
+        writer(stream).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+    if path_exists(spark, folder):
+        feed()  # what was copied before the last stop
+        last = spark.read.schema(table.schema).parquet(folder).agg(F.max(order)).first()[0]
+        table = table.where(F.col(order) > last) if last is not None else table
+        if table.isEmpty():
+            return
+    for chunk in arrival_chunks(table, chunks, order):
         chunk.write.mode("append").parquet(folder)
-        stream = table.sparkSession.readStream.schema(table.schema).parquet(folder)
-        query = writer(stream).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-        query.awaitTermination()
+        feed()

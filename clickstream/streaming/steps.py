@@ -13,18 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstream.functions.text import click_warning
 from clickstream.functions.bloom import bloom_offset
 from clickstream.operators import sequences as seqs
-from clickstream.operators.clicks import CAP_KEYS
 from clickstream.operators.lateness import first_kept_window, with_prior_max
-from clickstream.operators.ordered import ordered_positions, seq_block
 from clickstream.operators.ranking import window_topn
 from clickstream.operators.windows import sliding_window_counts
 from clickstream.streaming.micro_batch import BatchContext, Step, StepResult
 
-MS_PER_DAY = 86_400_000
-
 
 # ------------------------------------------------------------------ clock
 
@@ -170,80 +165,18 @@ def bloom_vid() -> Column:
 
 # ------------------------------------------------------------------ capped clicks per province
 
-def _number_clicks(stamped: DataFrame, ctx: BatchContext, max_count: int):
-    """Number the batch's clicks per (user, ad, UTC day) in ``seq`` order after the stored counters."""
-    rows = stamped.withColumn("daynum", F.floor(F.col("event_ms") / MS_PER_DAY))
-    numbered = ordered_positions(rows, ["user_id", "ad_id", "daynum"], ["seq"], seq_block("seq"), position="_pos")
-    old = ctx.state.get("counters")
-    if old is not None:
-        numbered = numbered.join(old, ["user_id", "ad_id", "daynum"], "left")
-    else:
-        numbered = numbered.withColumn("n", F.lit(None).cast("bigint"))
-    numbered = numbered.withColumn("click_no", (F.coalesce(F.col("n"), F.lit(0)) + F.col("_pos")).cast("bigint"))
-    batch_groups = rows.groupBy("user_id", "ad_id", "daynum").agg(F.count(F.lit(1)).alias("n"))
-    counters = batch_groups if old is None else old.unionByName(batch_groups).groupBy(
-        "user_id", "ad_id", "daynum"
-    ).agg(F.sum("n").cast("bigint").alias("n"))
-    numbered = numbered.withColumn("day", F.date_from_unix_date(F.col("daynum").cast("int")))
-    warnings = numbered.where(F.col("click_no") == max_count + 1).select(
-        "user_id", "ad_id", "day", "seq", click_warning(max_count).alias("msg")
-    )
-    return numbered, counters, warnings
-
-
-def _open_counters(counters: DataFrame, wm_after: int | None, retention_ms: int | None) -> DataFrame:
-    if wm_after is None or retention_ms is None:
-        return counters
-    return counters.where((F.col("daynum") + 1) * MS_PER_DAY + retention_ms > wm_after)
-
-
-def click_cap_step(max_count: int, retention_ms: int | None = None) -> Step:
-    """Label clicks pass / warn / drop with per (user, ad, UTC day) counters in arrival order.
-
-    No click is dropped for lateness.  By default all counters are kept, as a
-    single click dated in the future would otherwise free the counters of days
-    still open.  With ``retention_ms``, a day's counters are freed once the
-    event-time clock is that far past the day's end; use it only where times
-    can be trusted.  Outputs:
-    ``labels`` (every click), ``passed`` and ``warnings`` -- separate sinks.
-    """
-
-    def step(batch: DataFrame, ctx: BatchContext) -> StepResult:
-        stamped, before, after = _stamp(_with_event_ms(batch), ctx)
-        numbered, counters, warnings = _number_clicks(stamped, ctx, max_count)
-        status = (
-            F.when(F.col("click_no") <= max_count, "pass")
-            .when(F.col("click_no") == max_count + 1, "warn")
-            .otherwise("drop")
-        )
-        labels = numbered.select("seq", "user_id", "ad_id", "day", "click_no", status.alias("status"))
-        passed = numbered.where(F.col("click_no") <= max_count).select(
-            "seq", "user_id", "ad_id", "province", "city", "ts", "day"
-        )
-        return StepResult(
-            state={"clock": _clock_frame(ctx, after), "counters": _open_counters(counters, after, retention_ms)},
-            outputs={"labels": labels, "passed": passed, "warnings": warnings},
-        )
-
-    return step
-
-
+def province_clicks_step(size_ms: int, slide_ms: int, delay_ms: int) -> Step:
+    """Count passed clicks per province in sliding windows.
 
-def province_clicks_step(max_count: int, size_ms: int, slide_ms: int, delay_ms: int, retention_ms: int | None = None) -> Step:
-    """Cap clicks in arrival order, then count passed clicks per province in sliding windows.
-
-    State: ``clock``, per (user, ad, day) click counters of days that are not
-    yet over (plus ``retention_ms``), and the counts of open windows.
-    Outputs: ``counts`` (emitted when a window closes) and ``warnings``.
+    Takes all clicks, as each moves the clock, with their ``status`` under the
+    cap.  State: ``clock`` and the counts of open windows.  ``counts`` has a
+    window once it has closed.
     """
 
     def step(batch: DataFrame, ctx: BatchContext) -> StepResult:
         stamped, before, after = _stamp(_with_event_ms(batch), ctx)
-        numbered, counters, warnings = _number_clicks(stamped, ctx, max_count)
         wm = F.col("_prior") - F.lit(delay_ms)
-        passed = numbered.where(F.col("click_no") <= max_count).withColumn(
-            "_first", first_kept_window(wm, 0, slide_ms)
-        )
+        passed = stamped.where(F.col("status") == "pass").withColumn("_first", first_kept_window(wm, 0, slide_ms))
         fresh = sliding_window_counts(passed, ["province"], "event_ms", size_ms, slide_ms, first_index="_first")
         counts = _add_counts(ctx.state.get("counts"), fresh, ["window_end", "province"])
         wm_after = None if after is None else after - delay_ms
@@ -253,12 +186,8 @@ def province_clicks_step(max_count: int, size_ms: int, slide_ms: int, delay_ms:
             closed = F.lit(False)
         else:
             closed = F.col("window_end") - 1 <= wm_after
-        emit = counts.where(closed)
-        keep_counts = counts.where(~closed)
-        keep_counters = _open_counters(counters, after, retention_ms)
         return StepResult(
-            state={"clock": _clock_frame(ctx, after), "counters": keep_counters, "counts": keep_counts},
-            outputs={"counts": emit, "warnings": warnings},
+            state={"clock": _clock_frame(ctx, after), "counts": counts.where(~closed)}, outputs={"counts": counts.where(closed)}
         )
 
     return step

@@ -7,8 +7,6 @@ from clickstream.functions.text import leaderboard_report
 from clickstream.sources import ingest
 from clickstream.sources.sinks import labelled_lines, print_sink
 from clickstream.sources.topic import topic_options
-from clickstream.streaming import steps
-from clickstream.streaming.micro_batch import MicroBatchJob
 from clickstream.streaming.replay import new_run_folder, replay
 from clickstream.streaming.stateful import running_sum_stream
 
@@ -57,18 +55,3 @@ def test_running_sum_is_exact_beside_a_null(spark):
         chunks=1,
     )
     assert sorted(tuple(r) for r in spark.read.parquet(f"{run}/out").collect()) == [(1, 1, big), (2, 1, big), (3, 2, None)]
-
-
-def test_click_dated_in_the_future_frees_no_open_counter(spark):
-    schema = "seq long, user_id long, ad_id long, province string, city string, ts timestamp"
-
-    def clicks(*rows):
-        raw = spark.createDataFrame(rows, "seq long, user_id long, s long")
-        return raw.selectExpr("seq", "user_id", "1L ad_id", "'p' province", "'c' city", "timestamp_seconds(s) ts")
-
-    job = MicroBatchJob(spark, new_run_folder(spark, "cap-test"), steps.click_cap_step(2), schema)
-    job.process(clicks((1, 5, 100), (2, 5, 101)), 0)
-    job.process(clicks((3, 6, 40_000_000)), 1)
-    job.process(clicks((4, 5, 102), (5, 5, 103)), 2)
-    labels = {r.seq: r.status for r in job.output("labels").collect()}
-    assert labels == {1: "pass", 2: "pass", 3: "pass", 4: "warn", 5: "drop"}
