@@ -60,7 +60,7 @@ def decode_kafka_records(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 def as_delivered(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """A captured topic table in the shape that the topic delivers, with a binary value."""
     return messages.select(
-        *keep, "partition", "offset", F.col("msg_time").alias("timestamp"), F.col("value").cast("binary").alias("value")
+        *keep, "partition", "offset", F.col("msg_time").cast("timestamp").alias("timestamp"), F.col("value").cast("binary").alias("value")
     )
 
 

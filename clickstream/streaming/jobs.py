@@ -27,9 +27,9 @@ from clickstream.streaming.click_cap import CAPPED_SCHEMA, GRACE_MS, capped_clic
 from clickstream.streaming.landing import HISTORY_SCHEMA, landing
 from clickstream.streaming.micro_batch import MicroBatchJob
 from clickstream.streaming.replay import new_run_folder, replay
+from clickstream.streaming.window_ranking import WindowRanking
 
 BEHAVIOR_SCHEMA = "seq bigint, user_id bigint, item_id bigint, category_id int, behavior string, ts timestamp"
-ACCESS_SCHEMA = "seq bigint, ip string, user_id string, ts timestamp, method string, url string"
 LOGIN_SCHEMA = "seq bigint, user_id bigint, ip string, event_type string, ts timestamp"
 
 # A micro-batch has room for 2^36 messages.
@@ -89,29 +89,39 @@ def in_arrival_order(messages: DataFrame, batch_id: int) -> DataFrame:
 
 
 def item_ranking_job(
-    spark: SparkSession, run: str, top_n: int = 5, delay_ms: int = 500, lateness_ms: int = 5_000
-) -> MicroBatchJob:
-    """The item ranking with its state and results in the folder ``run``."""
-    return MicroBatchJob(spark, run, steps.hot_items_step(top_n, delay_ms, lateness_ms), BEHAVIOR_SCHEMA)
+    spark: SparkSession, folder: str, top_n: int = 5, delay_ms: int = 500, lateness_ms: int = 5_000
+) -> WindowRanking:
+    """The most viewed items per hour, every five minutes, with all that the job writes in ``folder``."""
+    return WindowRanking(spark, folder, "item_id", "bigint", top_n, 3_600_000, 300_000, delay_ms, lateness_ms, F.col("behavior") == "pv")
 
 
-def fed_by_topic(job: MicroBatchJob, messages: DataFrame) -> DataStreamWriter:
-    """A query, ready to start, that feeds behaviour messages from a topic to ``job``.
+def fed_by_topic(job: WindowRanking, messages: DataFrame) -> DataStreamWriter:
+    """A query, ready to start, that counts behaviour messages from a topic for ``job``.
 
     ``messages`` is the stream that :func:`~clickstream.sources.topic.read_topic`
     returns.  Start the query with a ``checkpointLocation``; with the same one,
     and a job on the same folder, it resumes where it stopped.
     """
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        job.process(ingest.parse_user_behavior(in_arrival_order(batch, batch_id)).valid, batch_id)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        job.count_rows(ingest.parse_user_behavior(in_arrival_order(batch, batch_id)).valid, batch_id)
+
+    return messages.writeStream.foreachBatch(count)
+
+
+def rank_counted_windows(job: WindowRanking) -> None:
+    """Rank the windows that what was counted so far has closed."""
+    with stateful.rocksdb_state(job.spark):
+        job.rank_windows().trigger(availableNow=True).start().awaitTermination()
 
-    return messages.writeStream.foreachBatch(process)
 
+def _replayed_ranking(job: WindowRanking, data_dir: str, table: str, chunks: int) -> DataFrame:
+    def writer(raw: DataFrame) -> DataStreamWriter:
+        return _PARSERS[table](raw).valid.writeStream.foreachBatch(job.count_rows)
 
-def item_rankings(job: MicroBatchJob) -> DataFrame:
-    """The latest ranking of every window."""
-    return job.latest("rankings", ["window_end"]).select("window_end", "rank", "item_id", "cnt")
+    replay(read_table(job.spark, data_dir, table), f"{job.folder}/input", f"{job.folder}/checkpoint", writer, chunks)
+    rank_counted_windows(job)
+    return job.rankings()
 
 
 def hot_items_topn_stream(
@@ -121,11 +131,14 @@ def hot_items_topn_stream(
     delay_ms: int = 500,
     lateness_ms: int = 5_000,
     chunks: int = 4,
+    run: str | None = None,
 ) -> DataFrame:
-    """Top items per 1 h / 5 min window, revised by accepted late rows."""
-    step = steps.hot_items_step(top_n, delay_ms, lateness_ms)
-    job = _run_micro_batches(spark, data_dir, "behavior_msgs", "hot_items_topn_stream", step, BEHAVIOR_SCHEMA, chunks)
-    return item_rankings(job)
+    """Top items per 1 h / 5 min window, revised by accepted late rows.
+
+    With ``run``, a folder of an earlier run, the job goes on where that one stopped.
+    """
+    job = item_ranking_job(spark, run or new_run_folder(spark, "hot_items_topn_stream"), top_n, delay_ms, lateness_ms)
+    return _replayed_ranking(job, data_dir, "behavior_msgs", chunks)
 
 
 def hot_pages_topn_stream(
@@ -135,11 +148,12 @@ def hot_pages_topn_stream(
     delay_ms: int = 1_000,
     lateness_ms: int = 60_000,
     chunks: int = 4,
+    run: str | None = None,
 ) -> DataFrame:
     """Top urls per 10 min / 5 s window, revised by accepted late requests."""
-    step = steps.windowed_topn_step("url", top_n, 600_000, 5_000, delay_ms, lateness_ms)
-    job = _run_micro_batches(spark, data_dir, "access_lines", "hot_pages_topn_stream", step, ACCESS_SCHEMA, chunks)
-    return job.latest("rankings", ["window_end"]).select("window_end", "rank", "url", "cnt")
+    folder = run or new_run_folder(spark, "hot_pages_topn_stream")
+    job = WindowRanking(spark, folder, "url", "string", top_n, 600_000, 5_000, delay_ms, lateness_ms)
+    return _replayed_ranking(job, data_dir, "access_lines", chunks)
 
 
 # ------------------------------------------------------------------ visitors

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from clickstream.functions.bloom import bloom_offset
 from clickstream.operators import sequences as seqs
 from clickstream.operators.lateness import first_kept_window, with_prior_max
-from clickstream.operators.ranking import window_topn
 from clickstream.operators.windows import sliding_window_counts
 from clickstream.streaming.micro_batch import BatchContext, Step, StepResult
 
@@ -56,64 +55,6 @@ def _add_counts(old: DataFrame | None, new: DataFrame, keys: list[str]) -> DataF
     return old.unionByName(new).groupBy(*keys).agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
 
-# ------------------------------------------------------------------ ranked sliding windows
-
-def windowed_topn_step(
-    key: str,
-    top_n: int,
-    size_ms: int,
-    slide_ms: int,
-    delay_ms: int,
-    lateness_ms: int,
-    row_filter: Column | None = None,
-) -> Step:
-    """Sliding-window top N with bounded disorder and allowed lateness.
-
-    State: ``clock`` and the counts of windows that can still change.  A
-    window's ranking is emitted once the watermark passes its end, and again
-    whenever an accepted late row changes it; the latest emission per window
-    is the result.
-    """
-
-    def step(batch: DataFrame, ctx: BatchContext) -> StepResult:
-        rows = _with_event_ms(batch)
-        stamped, before, after = _stamp(rows, ctx)
-        wm = F.col("_prior") - F.lit(delay_ms)
-        kept = stamped.where(row_filter) if row_filter is not None else stamped
-        kept = kept.withColumn("_first", first_kept_window(wm, lateness_ms, slide_ms))
-        fresh = sliding_window_counts(kept, [key], "event_ms", size_ms, slide_ms, first_index="_first")
-        counts = _add_counts(ctx.state.get("counts"), fresh, ["window_end", key])
-        wm_before = None if before is None else before - delay_ms
-        wm_after = None if after is None else after - delay_ms
-        ends = counts.select("window_end").distinct()
-        if ctx.final:
-            emit = ends.where(F.lit(True) if wm_after is None else F.col("window_end") - 1 > wm_after)
-        elif wm_after is None:
-            emit = ends.limit(0)
-        else:
-            fired = F.col("window_end") - 1 <= wm_after
-            newly = F.lit(True) if wm_before is None else F.col("window_end") - 1 > wm_before
-            touched = fresh.select("window_end").distinct().withColumn("_touched", F.lit(True))
-            emit = (
-                ends.join(touched, "window_end", "left")
-                .where(fired & (newly | F.col("_touched").isNotNull()))
-                .select("window_end")
-            )
-        ranking = window_topn(counts.join(emit, "window_end", "left_semi"), key, top_n)
-        keep = counts if wm_after is None else counts.where(F.lit(wm_after) < F.col("window_end") - 1 + lateness_ms)
-        return StepResult(
-            state={"clock": _clock_frame(ctx, after), "counts": keep},
-            outputs={"rankings": ranking},
-        )
-
-    return step
-
-
-def hot_items_step(top_n: int, delay_ms: int, lateness_ms: int) -> Step:
-    """Most viewed items per hour, every five minutes."""
-    return windowed_topn_step("item_id", top_n, 3_600_000, 300_000, delay_ms, lateness_ms, F.col("behavior") == "pv")
-
-
 # ------------------------------------------------------------------ hourly visitors
 
 def hourly_distinct_step(

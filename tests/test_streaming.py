@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickstream.sources import ingest
 from clickstream.sources.tables import read_table
-from clickstream.sources.topic import decode_kafka_records
+from clickstream.sources.topic import as_delivered, decode_kafka_records
 from clickstream.streaming import jobs, steps
 from clickstream.streaming.micro_batch import MicroBatchJob
 from clickstream.streaming.oracles import STREAM_ORACLE_SQL
@@ -37,18 +37,30 @@ def test_number_of_batches_changes_nothing(spark, small_dir, chunks):
 
 
 def test_topic_messages_feed_the_item_ranking(spark, small_dir):
-    """Records as a topic delivers them, without ``seq``; each batch is run by a job made anew."""
+    """Records as a topic delivers them, without ``seq``; each batch is run by a job made anew, and windows close in between."""
     run = new_run_folder(spark, "topic-test")
+    raw = read_table(spark, small_dir, "behavior_msgs")
 
     def writer(captured):
-        records = captured.selectExpr("partition", "offset", "CAST(msg_time AS TIMESTAMP) AS timestamp", "CAST(value AS BINARY) AS value")
+        records = as_delivered(captured)
         return jobs.fed_by_topic(jobs.item_ranking_job(spark, f"{run}/job"), decode_kafka_records(records))
 
-    replay(read_table(spark, small_dir, "behavior_msgs"), f"{run}/input", f"{run}/checkpoint", writer, 2)
+    lo, hi = raw.agg(F.min("seq"), F.max("seq")).first()
+    for end in ((lo + hi) // 3, (lo + hi) // 2, hi):
+        replay(raw.where(F.col("seq") <= end), f"{run}/input", f"{run}/checkpoint", writer, 1)
+        jobs.rank_counted_windows(jobs.item_ranking_job(spark, f"{run}/job"))
     job = jobs.item_ranking_job(spark, f"{run}/job")
-    job.finish()
-    assert job.commits().count() == 3
-    assert diff(jobs.item_rankings(job), small_dir, STREAM_ORACLE_SQL["hot_items_topn_stream"]) is None
+    assert diff(job.rankings(), small_dir, STREAM_ORACLE_SQL["hot_items_topn_stream"]) is None
+    closed = spark.read.parquet(f"{run}/job/rankings")
+    assert 0 < closed.count() < job.rankings().count()
+    # a micro-batch that is run again changes nothing
+    job.count_rows(ingest.parse_user_behavior(raw.where("seq < 0")).valid, 0)
+    assert diff(job.rankings(), small_dir, STREAM_ORACLE_SQL["hot_items_topn_stream"]) is None
+
+
+def test_rankings_of_no_rows(spark, small_dir, tmp_path):
+    read_table(spark, small_dir, "access_lines").limit(0).write.parquet(str(tmp_path / "access_lines.parquet"))
+    assert jobs.hot_pages_topn_stream(spark, str(tmp_path)).count() == 0
 
 
 def test_restart_loses_and_repeats_nothing(spark, small_dir):
