@@ -26,14 +26,19 @@ from clickstream.llm.graphs import materialized
 
 # Shorter lines must be equal; one word is too much of them.
 MIN_WORDS_FOR_EDIT = 10
-# A side of a join with at most so many rows is sent whole to every executor.
-BROADCAST_ROWS = 2_000_000
+# A side of a join with at most so many bytes is sent whole to every executor.
+BROADCAST_BYTES = 64 << 20
+# What a row of keys and places takes.
+_ROW_BYTES = 64
+# How the keys of two lines that are one edit apart go together: the roles of a pair add up to 0 or 3.
+_HOLE, _CUT, _WHOLE = 0, 1, 2
 
 
-def _sent_whole(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """A materialised side of a join, marked for broadcast if it is small."""
+def _sent_whole(rows: DataFrame, more_bytes: Column | None = None, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """A materialised side of a join, marked for broadcast if it is small; ``more_bytes`` is what arrays in it take."""
     rows = materialized(rows)
-    return F.broadcast(rows) if rows.count() <= limit else rows
+    size = F.sum(_ROW_BYTES + (F.lit(0) if more_bytes is None else more_bytes))
+    return F.broadcast(rows) if (rows.agg(size).first()[0] or 0) <= limit else rows
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -58,31 +63,34 @@ def _halves(w: Column) -> Column:
 def _neighbourhood(w: Column) -> Column:
     """Keys of ``w`` without each of its words, and of ``w`` itself.
 
-    ``hole`` keys remember where the word stood and match each other: the
-    lines differ in that word.  A ``cut`` key matches the ``whole`` key of a
-    line that lacks the word.
+    A key is a sum over the words with their places.  ``_HOLE`` keys leave a
+    gap where the word stood and match each other: the lines differ in that
+    word.  In a ``_CUT`` key the words behind the gap have moved up by one
+    place, so it matches the ``_WHOLE`` key of a line that lacks the word.
     """
     # 40 bits each, so that no line is long enough for the sum to overflow
     small = lambda *of: F.shiftrightunsigned(F.xxhash64(*of), 24)
     total = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a + b)
     n = F.size(w)
 
-    def key(role: str, match: str, value: Column) -> Column:
-        return F.struct(value.alias("key"), F.lit(role).alias("role"), F.lit(match).alias("match"))
+    def key(role: int, value: Column) -> Column:
+        return F.struct(value.alias("key"), F.lit(role).cast("byte").alias("role"))
 
-    def holes(placed: Column) -> Column:
-        return given(total(placed), lambda s: F.transform(placed, lambda h, i: key("hole", "hole", F.xxhash64(n, i, s - h))))
+    def keys(placed: Column, moved: Column) -> Column:
+        def all_of(s: Column) -> Column:
+            holes = F.transform(placed, lambda h, i: key(_HOLE, F.xxhash64(n, i, s - h)))
+            return F.concat(holes, F.array(key(_WHOLE, F.xxhash64(n, s))))
 
-    def cuts(bag: Column) -> Column:
-        def keys(s: Column) -> Column:
-            cut = F.transform(bag, lambda h: key("cut", "whole", F.xxhash64(n - 1, s - h)))
-            return F.concat(cut, F.array(key("whole", "cut", F.xxhash64(n, s))))
+        def cuts(first: Column) -> Column:
+            # from one gap to the next, the word before it moves back and the one behind it drops out
+            start = F.struct(F.array(first).alias("sums"), first.alias("last"))
+            steps = F.zip_with(F.slice(placed, F.lit(1), n - 1), F.slice(moved, F.lit(2), n - 1), lambda a, b: a - b)
+            grown = lambda seen, step: F.struct(F.concat(seen["sums"], F.array(seen["last"] + step)).alias("sums"), (seen["last"] + step).alias("last"))
+            return F.transform(F.aggregate(steps, start, grown, lambda seen: seen["sums"]), lambda s: key(_CUT, F.xxhash64(n - 1, s)))
 
-        return given(total(bag), keys)
+        return F.concat(given(total(placed), all_of), F.array_distinct(given(total(moved) - moved[0], cuts)))
 
-    return F.concat(
-        given(F.transform(w, lambda x, i: small(x, i)), holes), F.array_distinct(given(F.transform(w, lambda x: small(x)), cuts))
-    )
+    return given(F.transform(w, lambda x, i: small(x, i)), lambda placed: given(F.transform(w, lambda x, i: small(x, i - 1)), lambda moved: keys(placed, moved)))
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -125,7 +133,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     keys = close.select("line_key", "first", F.explode(_neighbourhood(F.col("w"))).alias("n")).select("line_key", "first", "n.*")
     earliest = keys.groupBy("key", "role").agg(F.min(F.struct("first", "line_key")).alias("earlier"))
     proposed = (
-        keys.join(earliest.withColumnRenamed("role", "match"), ["key", "match"])
+        keys.withColumn("role", F.when(F.col("role") != _HOLE, _CUT + _WHOLE - F.col("role")).otherwise(_HOLE).cast("byte")).join(earliest, ["key", "role"])
         .where(F.col("earlier.first") < F.col("first"))
         .select("line_key", F.col("earlier.line_key").alias("earlier"))
         .distinct()
@@ -149,12 +157,15 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     ``doc_id`` loses nothing.  ``n_chars`` is brought up to date if there is one.
     Other columns stay, and an empty table stays empty.
     """
-    gone = _sent_whole(repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "line_nos"))
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    left = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(F.col("line_nos"), i))
-    joined = docs.join(gone, (F.col("doc_id") == F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
-    cleaned = joined.withColumn("text", F.when(F.col("line_nos").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-    kept = cleaned.where(F.col("line_nos").isNull() | (F.trim("text") != "")).select(*[f"`{c}`" for c in docs.columns])
+    gone = repeated_lines(docs).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "line_nos")
+    gone = _sent_whole(gone, 4 * F.size("line_nos"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
+    joined = rows.join(gone, (F.col("row.doc_id") == F.col("id")) & (F.xxhash64(text) == F.col("hash")), "left")
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(F.col("line_nos"), i)), "\n")
+    lost = F.col("line_nos").isNotNull()
+    cleaned = joined.withColumn("row", F.col("row").withField("text", F.when(lost, left).otherwise(F.col("row.text"))))
+    kept = cleaned.where(~lost | F.col("row.text").rlike(r"\S")).select("row.*")
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return kept

@@ -25,8 +25,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 # About 4,000 full sequences, packed in one task.
 GROUP_TOKENS = 1 << 24
-# Words whose ids a Python worker remembers.
-MEMORY_WORDS = 400_000
+# Words whose ids a Python worker remembers, and how long they may be.
+MEMORY_WORDS, MEMORY_CHARS = 100_000, 40
 
 # Characters that str.split() takes for white space and the tokenizer doesn't.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -58,7 +58,8 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMORY_WORDS:
             self.clear()
-        if word[-1] in ".," and word[:-1].isalpha():
+        # some letters get a combining mark in lower case, which the tokenizer then splits off
+        if word[-1] in ".," and word[:-1].isalpha() and word[:-1].lower().isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and word.isalpha():
             ids = self._packed([t.id for t in self._tokenizer.model.tokenize(word.lower())])
@@ -67,7 +68,8 @@ class WordIds(dict):
             ids = self._packed([t.id for t in self._tokenizer.model.tokenize(spelled)])
         else:
             ids = self.whole(word)
-        self[word] = ids
+        if len(word) <= MEMORY_CHARS:
+            self[word] = ids
         return ids
 
     def whole(self, text: str) -> bytes:

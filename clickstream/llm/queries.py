@@ -80,8 +80,8 @@ def held_out(doc_id: Column) -> Column:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel | None:
-    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return toxicity.train(docs.select("doc_id", "text").join(known, "doc_id"))
+    """Learn from labels that are not held out; None if there are too few."""
+    return toxicity.train(toxicity.training_texts(docs, labels.where(~held_out(F.col("doc_id")))))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

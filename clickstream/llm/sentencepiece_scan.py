@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 CHUNK_CHARS = 32_768
-MEMORY_WORDS = 300_000
+# Units whose ids a Python worker remembers, and how long they may be.
+MEMORY_WORDS, MEMORY_CHARS = 100_000, 40
 # Serialised settings that follow the file's own: text is taken as it is, without a space in front.
 _AS_IS = b"\x1a\x02\x18\x00"
 _SPACE = "▁"
@@ -62,7 +63,9 @@ class Vocabulary:
             if ids is None:
                 if len(units) >= MEMORY_WORDS:
                     units.clear()
-                ids = units[unit] = np.array(self.processor.encode(unit), "<u4").tobytes()
+                ids = np.array(self.processor.encode(unit), "<u4").tobytes()
+                if len(unit) <= MEMORY_CHARS:
+                    units[unit] = ids
             found.append(ids)
         return b"".join(found)
 

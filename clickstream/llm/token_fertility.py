@@ -35,7 +35,8 @@ MIN_DOCUMENTS = 50
 MIN_FOR_MIDDLE, LANGUAGE_MARGIN = 10, 0.25
 # Basic rules: too few words, or more than this share of them in repeated windows of three.
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
-MEMORY_WORDS = 400_000
+# Words whose tokens a Python worker remembers, and how long they may be.
+MEMORY_WORDS, MEMORY_CHARS = 100_000, 40
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -54,7 +55,9 @@ class WordPieces(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMORY_WORDS:
             self.clear()
-        self[word] = ids = np.array(self._processor.encode(word), "<u4").tobytes()
+        ids = np.array(self._processor.encode(word), "<u4").tobytes()
+        if len(word) <= MEMORY_CHARS:
+            self[word] = ids
         return ids
 
 

@@ -98,6 +98,18 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel
 
 
+def training_texts(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """``text, toxic`` of at most ``documents`` different labelled texts, those with the smallest hashes.
+
+    Only hashes are joined and sorted; the few chosen ids then pick their texts.
+    """
+    text = F.coalesce("text", F.lit(""))
+    hashes = docs.select("doc_id", F.xxhash64(text).alias("_order"))
+    known = hashes.join(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id")
+    chosen = materialized(known.dropDuplicates(["_order"]).orderBy("_order").limit(documents))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.xxhash64(text) == F.col("_order")).select("text", "toxic")
+
+
 def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ToxicityModel | None:
     """Learn from rows with ``text`` and ``toxic``, 0 or 1; others are left out.
 
