@@ -23,6 +23,17 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with the session set to send texts to Python workers at most a few MB at a time.
+
+    Workers keep the memory that their largest batch took, and several of them
+    share an executor with the JVM.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return docs
+
+
 def written(df: DataFrame) -> DataFrame:
     """Like :func:`materialized`, as a Parquet table: smaller where there are many rows of numbers."""
     path = f"{checkpoint_root(df.sparkSession)}/table-{uuid.uuid4().hex}"

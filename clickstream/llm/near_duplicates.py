@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstream.llm.graphs import connected_components, materialized
+from clickstream.llm.graphs import connected_components, in_small_batches, materialized
 
 SHINGLE_WORDS = 5
 # Of pairs that are just similar enough, one in so many shares no band.
@@ -244,7 +244,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WOR
     ``component_id`` is null and it is kept.  An empty table gives an empty
     result.  Other columns are ignored.
     """
-    sketches = materialized(sketch_documents(docs, *banding(percent), width))
+    sketches = materialized(sketch_documents(in_small_batches(docs), *banding(percent), width))
     known = sketches.where(F.col("doc_id").isNotNull() & F.col("set_key").isNotNull())
     classes = known.groupBy("set_key").agg(F.min("doc_id").alias("first"))
     firsts = known.join(classes, "set_key").where("doc_id = first").dropDuplicates(["doc_id"])

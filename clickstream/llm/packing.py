@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from clickstream.llm.graphs import in_small_batches
+
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 # About 4,000 full sequences, packed in one task.
@@ -97,6 +99,7 @@ def token_pieces(
     little-endian unsigned 32-bit numbers.  Only documents longer than a
     sequence are cut.  A null or empty text has one piece, ``end_id`` alone.
     """
+    docs = in_small_batches(docs)
     size = 4 * sequence_tokens
     path = os.fspath(tokenizer)
     end = np.array([end_id], "<u4").tobytes()

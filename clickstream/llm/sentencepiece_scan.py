@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from clickstream.llm.graphs import in_small_batches
+
 CHUNK_CHARS = 32_768
 # Units whose ids a Python worker remembers, and how long they may be.
 MEMORY_WORDS, MEMORY_CHARS = 100_000, 40
@@ -190,7 +192,7 @@ def encoded(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS) -> Data
     """
     path = os.fspath(model)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    rows = in_small_batches(docs).select(F.col("doc_id").cast("long"), text.alias("text"), F.crc32(text.cast("binary")).alias("text_crc32"))
     is_long = F.length("text") >= chunk_chars
 
     @F.pandas_udf("binary")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from clickstream.llm.graphs import materialized
+from clickstream.llm.graphs import in_small_batches, materialized
 
 # Half width of a band in standard deviations, estimated from quartiles.
 BAND_WIDTH = 4.5
@@ -206,7 +206,7 @@ def good_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     too short.  An empty table stays empty; repeated rows are judged alike.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    measured_docs = docs.select(row, language_of(F.col("lang")).alias("language"), measured(F.col("text"), vocabulary).alias("m"))
+    measured_docs = in_small_batches(docs).select(row, language_of(F.col("lang")).alias("language"), measured(F.col("text"), vocabulary).alias("m"))
     # texts are written once with their measures, as measuring costs far more than writing
     rows = materialized(measured_docs.where(~base_failed(F.col("m"))))
     return judged(rows, materialized(language_bands(rows))).where("kept").select("row.*")

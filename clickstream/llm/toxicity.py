@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstream.llm.expressions import words
-from clickstream.llm.graphs import materialized
+from clickstream.llm.graphs import in_small_batches, materialized
 
 # At most so many labelled documents are used, those with the smallest text hashes.
 TRAINING_DOCUMENTS = 20_000
@@ -141,6 +141,6 @@ def scored(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     if model is None:
         return docs.withColumn("score", F.lit(0.0))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "score"]).alias("row")
-    measured = docs.select(row, array_to_vector(features(F.col("text"), model.lexicon)).alias("features"))
+    measured = in_small_batches(docs).select(row, array_to_vector(features(F.col("text"), model.lexicon)).alias("features"))
     raw = model.trees.transform(measured).select("row", vector_to_array("probability")[1].alias("raw"))
     return model.calibration.transform(raw).select("row.*", F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score"))
