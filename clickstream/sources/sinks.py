@@ -57,6 +57,14 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def append_new(rows: DataFrame, path: str, schema: str, key: list[str]) -> None:
+    """Append to the table at ``path`` the rows whose ``key`` it lacks, so that the same call may be repeated."""
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        rows = rows.join(spark.read.schema(schema).parquet(path), key, "left_anti")
+    rows.write.mode("append").parquet(path)
+
+
 class VersionedTable:
     """A table replaced by writing a new version beside the old ones.
 

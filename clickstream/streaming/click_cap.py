@@ -97,6 +97,12 @@ def capped_stream(clicks: DataFrame, max_count: int = DEFAULT_MAX_COUNT, grace_m
     return numbered.select("seq", "user_id", "ad_id", day.alias("day"), *_DETAILS, ts.alias("ts"), "click_no", _status(max_count).alias("status"))
 
 
+def settled(batch: DataFrame, written: DataFrame, max_count: int = DEFAULT_MAX_COUNT) -> DataFrame:
+    """The clicks of a micro-batch read from the table ``written``, late ones with their number."""
+    late = capped_clicks(written, max_count).join(batch.where("status = 'late'").select("seq"), "seq", "left_semi")
+    return batch.where("status IN ('pass', 'warn', 'drop')").unionByName(late.select(*batch.columns))
+
+
 def capped_clicks(written: DataFrame, max_count: int = DEFAULT_MAX_COUNT) -> DataFrame:
     """Every click that :func:`capped_stream` wrote, once, with its number and ``pass``, ``warn`` or ``drop``."""
     late = ordered_positions(written.where("status = 'late'").drop("click_no"), CAP_KEYS, ["seq"], seq_block("seq"), position="_place")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickstream.functions.fields import format_window_end
+from clickstream.functions.text import warning_line
 from clickstream.operators.clicks import DEFAULT_MAX_COUNT, blacklist_warnings
 from clickstream.operators.ordered import dense_positions
 from clickstream.sources import ingest
@@ -23,7 +24,8 @@ from clickstream.sources.tables import read_table
 from clickstream.sources.topic import as_delivered, decode_kafka_records
 from clickstream.streaming import stateful
 from clickstream.streaming import steps
-from clickstream.streaming.click_cap import CAPPED_SCHEMA, GRACE_MS, capped_clicks, capped_stream
+from clickstream.streaming.click_cap import CAPPED_SCHEMA, GRACE_MS, capped_clicks, capped_stream, settled
+from clickstream.streaming.log_files import LINE_SCHEMA, follow_lines
 from clickstream.streaming.landing import HISTORY_SCHEMA, landing
 from clickstream.streaming.micro_batch import MicroBatchJob
 from clickstream.streaming.replay import new_run_folder, replay
@@ -73,6 +75,13 @@ def behavior_topic_landing(spark: SparkSession, data_dir: str, chunks: int = 4,
     return spark.read.schema(HISTORY_SCHEMA).parquet(f"{run}/history")
 
 
+def followed_log_lines(spark: SparkSession, logs: str, run: str) -> DataFrame:
+    """``file, line_no, line`` of all files in the folder ``logs`` so far; a later call on ``run`` adds new files."""
+    query = follow_lines(spark, logs, f"{run}/lines").option("checkpointLocation", f"{run}/lines-checkpoint")
+    query.trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema(f"{LINE_SCHEMA}, batch int").parquet(f"{run}/lines").drop("batch")
+
+
 # ------------------------------------------------------------------ rankings
 
 def in_arrival_order(messages: DataFrame, batch_id: int) -> DataFrame:
@@ -222,10 +231,7 @@ def ad_clicks_by_province_stream(
     job = MicroBatchJob(spark, f"{run}/job", steps.province_clicks_step(3_600_000, 5_000, delay_ms), CAPPED_SCHEMA)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        # numbers of late clicks depend on totals written before
-        everything = capped_clicks(spark.read.schema(CAPPED_SCHEMA).parquet(clicks), max_count)
-        late = everything.join(batch.where("status = 'late'").select("seq"), "seq", "left_semi").select(*batch.columns)
-        job.process(batch.where("status IN ('pass', 'warn', 'drop')").unionByName(late), batch_id)
+        job.process(settled(batch, spark.read.schema(CAPPED_SCHEMA).parquet(clicks), max_count), batch_id)
 
     query = spark.readStream.schema(CAPPED_SCHEMA).parquet(clicks).writeStream.foreachBatch(count)
     query.option("checkpointLocation", f"{run}/counts-checkpoint").trigger(availableNow=True).start().awaitTermination()
@@ -234,6 +240,30 @@ def ad_clicks_by_province_stream(
     return counts.select(format_window_end("window_end").alias("window_end"), "province", "cnt")
 
 
+def printed_warnings(
+    spark: SparkSession, data_dir: str, label: str = "black list", max_count: int = DEFAULT_MAX_COUNT, chunks: int = 4, run: str | None = None
+) -> DataFrame:
+    """Print a labelled line for every blacklist warning while the click cap runs; returns ``seq, line`` of all.
+
+    A query that follows the table of capped clicks prints what each
+    micro-batch brings, one partition of warnings at a time.
+    """
+    run = run or new_run_folder(spark, "printed_warnings")
+    clicks = cap_clicks(spark, data_dir, run, max_count, chunks)
+    table = spark.read.schema(CAPPED_SCHEMA).parquet(clicks)
+
+    def lines(capped: DataFrame) -> DataFrame:
+        return blacklist_warnings(capped, max_count).select("seq", warning_line(label).alias("line"))
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        for row in lines(settled(batch, table, max_count)).toLocalIterator():
+            print(row.line, flush=True)
+
+    query = spark.readStream.schema(CAPPED_SCHEMA).parquet(clicks).writeStream.foreachBatch(show)
+    query.option("checkpointLocation", f"{run}/print-checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return lines(capped_clicks(table, max_count))
+
+
 # ------------------------------------------------------------------ running totals
 
 def keyed_running_sum_stream(spark: SparkSession, data_dir: str, chunks: int = 4) -> DataFrame:

@@ -14,37 +14,24 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickstream.functions.fields import utc_day
 from clickstream.sources import ingest
-from clickstream.sources.sinks import path_exists
+from clickstream.sources.sinks import append_new, path_exists
 
 RECORD = ["user_id", "item_id", "category_id", "behavior", "ts"]
 HISTORY_SCHEMA = "user_id bigint, item_id bigint, category_id int, behavior string, ts timestamp, day date"
 QUARANTINE_SCHEMA = "partition int, offset bigint, value string"
 
 
-def _stored(rows: DataFrame, path: str, schema: str) -> DataFrame | None:
-    spark = rows.sparkSession
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
-
-
 def land_records(records: DataFrame, path: str) -> None:
     """Append behaviour records that the history table at ``path`` doesn't hold yet."""
     fresh = records.select(*RECORD, utc_day("ts").alias("day")).distinct()
-    stored = _stored(fresh, path, HISTORY_SCHEMA)
-    if stored is not None:
+    spark = records.sparkSession
+    if path_exists(spark, path):
+        stored = spark.read.schema(HISTORY_SCHEMA).parquet(path)
         same_days = stored.join(fresh.select("day").distinct(), "day", "left_semi")
         fresh = fresh.join(same_days, ["day", *RECORD], "left_anti")
     fresh.write.mode("append").partitionBy("day").parquet(path)
 
 
-def set_aside(rejects: DataFrame, path: str) -> None:
-    """Append messages that did not parse to the quarantine table, each place in the topic once."""
-    stored = _stored(rejects, path, QUARANTINE_SCHEMA)
-    fresh = rejects.dropDuplicates(["partition", "offset"])
-    if stored is not None:
-        fresh = fresh.join(stored, ["partition", "offset"], "left_anti")
-    fresh.write.mode("append").parquet(path)
-
-
 def landing(messages: DataFrame, history: str, quarantine: str) -> DataStreamWriter:
     """A query, ready to start, that lands messages from the topic.
 
@@ -55,6 +42,7 @@ def landing(messages: DataFrame, history: str, quarantine: str) -> DataStreamWri
     def land(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.parse_user_behavior(batch.withColumn("seq", F.struct("partition", "offset")))
         land_records(parsed.valid, history)
-        set_aside(parsed.rejects.select("seq.partition", "seq.offset", "value"), quarantine)
+        rejects = parsed.rejects.select("seq.partition", "seq.offset", "value").dropDuplicates(["partition", "offset"])
+        append_new(rejects, quarantine, QUARANTINE_SCHEMA, ["partition", "offset"])
 
     return messages.writeStream.foreachBatch(land)

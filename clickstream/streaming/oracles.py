@@ -95,7 +95,12 @@ WITH {BEHAVIOR_ROWS}
 SELECT DISTINCT user_id, item_id, category_id, behavior, to_timestamp(secs) AS ts,
        CAST(to_timestamp(86400 * floor(secs / 86400)) AS DATE) AS day FROM behavior"""
 
+PRINTED_WARNINGS_SQL = f"""
+SELECT seq, 'black list> BlackListWarning(' || user_id || ',' || ad_id || ',' || msg || ')' AS line
+FROM ({AD_BLACKLIST_WARNINGS_STREAM_SQL})"""
+
 STREAM_ORACLE_SQL = {
+    "printed_warnings": PRINTED_WARNINGS_SQL,
     "behavior_topic_landing": BEHAVIOR_TOPIC_LANDING_SQL,
     "hot_items_topn_stream": HOT_ITEMS_TOPN_STREAM_SQL,
     "hot_pages_topn_stream": HOT_PAGES_TOPN_STREAM_SQL,

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickstream.operators.lateness import first_kept_window, with_prior_max
 from clickstream.operators.ranking import window_topn
 from clickstream.operators.windows import sliding_window_counts
-from clickstream.sources.sinks import path_exists
+from clickstream.sources.sinks import append_new, path_exists
 
 
 @dataclass(frozen=True)
@@ -60,12 +60,6 @@ class WindowRanking:
     def _checkpoint(self) -> str:
         return f"{self.folder}/counts-checkpoint"
 
-    def _appended(self, rows: DataFrame, path: str, schema: str, key: list[str]) -> None:
-        """Append ``rows`` but for those that a micro-batch cut short has written already."""
-        if path_exists(self.spark, path):
-            rows = rows.join(self.spark.read.schema(schema).parquet(path), key, "left_anti")
-        rows.write.mode("append").parquet(path)
-
     def _clock_before(self, batch_id: int) -> int | None:
         if not path_exists(self.spark, self._clocks):
             return None
@@ -85,7 +79,7 @@ class WindowRanking:
         batch = batch.persist()
         try:
             gained = self.gains(batch, self._clock_before(batch_id)).select("window_end", self.key, "cnt")
-            self._appended(gained, f"{self._gains}/batch={batch_id}", self._gain_schema, ["window_end", self.key])
+            append_new(gained, f"{self._gains}/batch={batch_id}", self._gain_schema, ["window_end", self.key])
             clock = batch.agg(F.lit(batch_id).cast("bigint").alias("batch_id"), F.max(F.unix_millis("ts")).alias("clock"))
             clock.write.mode("append").parquet(self._clocks)
         finally:
@@ -104,7 +98,7 @@ class WindowRanking:
         counts = timed.groupBy("end", self.key).agg(F.sum("cnt").alias("cnt"))
 
         def rank(closed: DataFrame, batch_id: int) -> None:
-            self._appended(self._ranked(closed), self._closed, self._ranking_schema, ["window_end"])
+            append_new(self._ranked(closed), self._closed, self._ranking_schema, ["window_end"])
 
         return counts.writeStream.outputMode("append").foreachBatch(rank).option("checkpointLocation", self._checkpoint)
 
