@@ -49,7 +49,7 @@ def end_window_index(ms: Column, size_ms: int, slide_ms: int) -> Column:
     return F.floor((ms + F.lit(size_ms)) / F.lit(slide_ms)) + 1
 
 
-def interval_counts(
+def interval_runs(
     intervals: DataFrame,
     keys: Sequence[str],
     start: str,
@@ -59,9 +59,10 @@ def interval_counts(
     chunk: int = DEFAULT_CHUNK,
     out: str = "cnt",
 ) -> DataFrame:
-    """Per key and index ``b``, the summed ``weight`` of intervals ``[start, end)`` holding ``b``.
+    """Per key, the runs of indexes over which the summed ``weight`` of intervals stays the same.
 
-    Returns ``keys..., b, out`` for every ``b`` with a positive sum.
+    Returns ``keys..., run_chunk, run_start, run_end, out`` with ``run_end``
+    exclusive and a positive sum; no run crosses into another chunk.
     ``max_len`` bounds ``end - start``.
     """
     keys = list(keys)
@@ -91,15 +92,16 @@ def interval_counts(
         F.sum("d").over(w_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("_level"),
         F.coalesce(F.lead("b").over(w_chunk), (F.col("_chunk") + 1) * C).alias("_next"),
     )
-    runs = running.where((F.col("_next") > F.col("b")) & (F.col("_level") > 0))
-    return runs.select(
+    return running.where((F.col("_next") > F.col("b")) & (F.col("_level") > 0)).select(
         *keys,
-        F.explode(F.sequence(F.col("b"), F.col("_next") - 1)).alias("b"),
+        F.col("_chunk").alias("run_chunk"),
+        F.col("b").alias("run_start"),
+        F.col("_next").alias("run_end"),
         F.col("_level").alias(out),
     )
 
 
-def sliding_window_counts(
+def sliding_window_runs(
     df: DataFrame,
     keys: Sequence[str],
     ms_col: str,
@@ -110,10 +112,10 @@ def sliding_window_counts(
     chunk: int = DEFAULT_CHUNK,
     out: str = "cnt",
 ) -> DataFrame:
-    """Rows per key in every sliding window: ``keys..., window_end, out``.
+    """Rows per key in sliding windows, one row per run of windows with the same count.
 
-    ``first_index`` optionally names a column with the first window index
-    the row may still count in (later windows only); used for lateness.
+    Columns as in :func:`interval_runs`; a window's index is its end divided
+    by ``slide_ms``.
     """
     keys = list(keys)
     ms = F.col(ms_col)
@@ -123,8 +125,33 @@ def sliding_window_counts(
     e = end_window_index(ms, size_ms, slide_ms)
     intervals = df.groupBy(*keys, s.alias("_s"), e.alias("_e")).agg(F.count(F.lit(1)).alias("_w"))
     max_len = -(-size_ms // slide_ms)
-    counts = interval_counts(intervals, keys, "_s", "_e", "_w", max_len, chunk, out)
-    return counts.select((F.col("b") * F.lit(slide_ms)).alias("window_end"), *keys, out)
+    return interval_runs(intervals, keys, "_s", "_e", "_w", max_len, chunk, out)
+
+
+def expanded_runs(runs: DataFrame, keys: Sequence[str], slide_ms: int, out: str = "cnt") -> DataFrame:
+    """One row per window of each run: ``window_end, keys..., out``."""
+    index = F.explode(F.sequence(F.col("run_start"), F.col("run_end") - 1)).alias("_index")
+    return runs.select(*keys, out, index).select((F.col("_index") * F.lit(slide_ms)).alias("window_end"), *keys, out)
+
+
+def sliding_window_counts(
+    df: DataFrame,
+    keys: Sequence[str],
+    ms_col: str,
+    size_ms: int,
+    slide_ms: int,
+    *,
+    first_index: str | None = None,
+    chunk: int = DEFAULT_CHUNK,
+    out: str = "cnt",
+) -> DataFrame:
+    """Rows per key in every sliding window: ``keys..., window_end, out``.
+
+    ``first_index`` optionally names a column with the first window index
+    the row may still count in (later windows only); used for lateness.
+    """
+    runs = sliding_window_runs(df, keys, ms_col, size_ms, slide_ms, first_index=first_index, chunk=chunk, out=out)
+    return expanded_runs(runs, keys, slide_ms, out)
 
 
 def tumbling_window_counts(df: DataFrame, keys: Sequence[str], ms_col: str, size_ms: int, out: str = "cnt") -> DataFrame:

@@ -21,7 +21,7 @@ from clickstream.operators import lateness as late
 from clickstream.operators import sequences as seqs
 from clickstream.operators import visitors as vis
 from clickstream.operators import visits
-from clickstream.operators.ranking import window_topn
+from clickstream.operators.ranking import sliding_window_topn, window_topn
 from clickstream.operators.revisions import ranking_revisions
 from clickstream.operators.running import keyed_running_sum as _keyed_running_sum
 from clickstream.operators.windows import HOUR_MS, sliding_window_counts, tumbling_end, tumbling_window_counts
@@ -171,7 +171,8 @@ def hot_pages_topn(
     slide_ms: int = PAGE_SLIDE_MS,
 ) -> DataFrame:
     """The ``top_n`` most requested urls per sliding window: ``window_end, rank, url, cnt``."""
-    return window_topn(page_window_counts(spark, data_dir, size_ms, slide_ms), "url", top_n)
+    req = ingest_access_log(spark, data_dir).select("url", F.unix_millis("ts").alias("ms"))
+    return sliding_window_topn(req, "url", top_n, "ms", size_ms, slide_ms)
 
 
 def page_leaderboard(
