@@ -8,8 +8,8 @@ bytes, and the entropy of the tokens, and rejects what lies outside the band
 of the document's language.
 
 The bands come from all documents of a language.  They narrow with the
-length of a document, as a mean over many tokens varies less.  A language
-with few documents borrows what they can't tell from all languages together.
+length of a document, as a mean over many tokens varies less.  The band of a
+language with few documents is drawn towards that of all languages together.
 """
 
 from __future__ import annotations
@@ -29,10 +29,19 @@ from clickstream.llm.graphs import in_small_batches, materialized
 BAND_WIDTH = 4.5
 # How far the share of single-byte tokens may lie above the language's median.
 BYTE_MARGIN = 0.2
-# A language with fewer documents borrows the width of its band and its entropy from all languages.
-MIN_DOCUMENTS = 50
-# With fewer than this it borrows the middle too, give or take the share of it that languages differ by.
-MIN_FOR_MIDDLE, LANGUAGE_MARGIN = 10, 0.25
+# Languages differ from all languages together by up to this share of characters per token.
+LANGUAGE_MARGIN = 0.2
+# Where documents are few, the band of all languages counts as much as this many in each language: its middle,
+# and its width, which takes more documents to tell. Ordinary prose counts as this many in all languages.
+MIDDLE_WEIGHT, WIDTH_WEIGHT, PROSE_WEIGHT = 20, 100, 10
+# The slope of entropy over length is learned from documents of different lengths; ordinary prose counts as
+# this many documents twice or half as long as the others.
+SLOPE_WEIGHT = 50
+# Ordinary prose before any document is seen: characters per token, single-byte share, a low line of entropy
+# over log2 of the tokens, and the standard deviations of both, for one token and for one text.
+PROSE = {"chars": 3.0, "bytes": 0.0, "slope": 0.2, "base": 4.7, "chars_spread": 2.0, "entropy_middle": 0.0, "entropy_spread": 0.2}
+# Bands of up to this many languages are sent to all tasks; each takes under 200 bytes.
+BROADCAST_LANGUAGES = 50_000
 # Basic rules: too few words, or more than this share of them in repeated windows of three.
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 # Words whose tokens a Python worker remembers, and how long they may be.
@@ -124,47 +133,53 @@ def base_failed(m: Column) -> Column:
     return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
 
 
-def language_bands(measures: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def language_bands(measures: DataFrame) -> DataFrame:
     """One row per language with its band, from rows of ``language, m``.
 
-    Only documents that pass the basic rules count.  If there are fewer than
-    ``min_documents`` in all languages together, there are no bands.
+    Only documents that pass the basic rules count.  A band lies between what
+    the language's own documents say and the band of all languages together,
+    nearer to the former the more documents there are; that of all languages
+    is drawn towards ``PROSE`` in the same way.  So every size of corpus and
+    language has a band, and one more document never moves it far.
     """
+    fields = ["n_tokens", "chars_per_token", "byte_share", "entropy"]
     usable = measures.where(~base_failed(F.col("m")) & (F.col("m.n_tokens") > 0))
-    tokens = F.col("m.n_tokens")
-    middle = [
-        F.count(F.lit(1)).alias("documents"),
-        F.percentile_approx("m.chars_per_token", 0.5).alias("chars"),
-        F.percentile_approx("m.byte_share", 0.5).alias("bytes"),
-        F.coalesce(F.regr_slope("m.entropy", F.log2(tokens)), F.lit(0.0)).alias("slope"),
-        F.avg("m.entropy").alias("entropy"),
-        F.avg(F.log2(tokens)).alias("length"),
-    ]
-    centre = usable.groupBy("language").agg(*middle)
-    off = usable.join(centre, "language").select(
-        "language", _chars_off().alias("chars_off"), _entropy_off().alias("entropy_off")
-    )
-    quartiles = [
-        F.percentile_approx("chars_off", [0.25, 0.75]).alias("c"), F.percentile_approx("entropy_off", [0.25, 0.5, 0.75]).alias("e")
-    ]
-    per_deviation = 1.349  # quartiles of a normal distribution lie so many standard deviations apart
-    spread = [
-        ((F.get("c", F.lit(1)) - F.get("c", F.lit(0))) / per_deviation).alias("chars_spread"),
-        F.get("e", F.lit(1)).alias("entropy_middle"),
-        ((F.get("e", F.lit(2)) - F.get("e", F.lit(0))) / per_deviation).alias("entropy_spread"),
-    ]
-    own = centre.join(off.groupBy("language").agg(*quartiles), "language").select(*centre.columns, *spread)
-    # off is measured from each language's own middle, so the pooled spread is that within languages
-    pooled = usable.agg(*middle).crossJoin(off.agg(*quartiles)).where(F.col("documents") >= min_documents)
-    pooled = pooled.select(F.struct("documents", "chars", "bytes", "slope", "entropy", "length", *spread).alias("all"))
-    few, fewer = F.col("documents") < min_documents, F.col("documents") < MIN_FOR_MIDDLE
-    borrowed = {"chars": fewer, "bytes": fewer} | dict.fromkeys(["slope", "entropy", "length", "chars_spread", "entropy_middle", "entropy_spread"], few)
-    return own.crossJoin(F.broadcast(pooled)).select(
-        "language",
-        "documents",
-        *[F.when(when, F.col(f"all.{c}")).otherwise(F.col(c)).alias(c) for c, when in borrowed.items()],
-        F.when(fewer, LANGUAGE_MARGIN * F.col("all.chars")).otherwise(0.0).alias("chars_margin"),
-    )
+    usable = materialized(usable.select("language", F.struct(*[f"m.{f}" for f in fields]).alias("m")))
+    length = F.log2("m.n_tokens")
+    count = F.count(F.lit(1))
+    slope = (count * F.covar_pop("m.entropy", length) + SLOPE_WEIGHT * PROSE["slope"]) / (count * F.var_pop(length) + SLOPE_WEIGHT)
+    middle = {
+        "chars": F.percentile_approx("m.chars_per_token", 0.5),
+        "bytes": F.percentile_approx("m.byte_share", 0.5),
+        "slope": slope,
+        "base": F.avg("m.entropy") - slope * F.avg(length),
+    }
+    centre = _drawn_to_all(usable, middle, MIDDLE_WEIGHT)
+    # quartiles of a normal distribution lie 1.349 standard deviations apart
+    quartiles = {c: F.percentile_approx(f"{c}_off", [0.25, 0.5, 0.75]) for c in ("chars", "entropy")}
+    spread = {f"{c}_spread": (F.get(q, F.lit(2)) - F.get(q, F.lit(0))) / 1.349 for c, q in quartiles.items()}
+    spread["entropy_middle"] = F.get(quartiles["entropy"], F.lit(1))
+    off = _with_bands(usable, centre).select("language", _chars_off().alias("chars_off"), _entropy_off().alias("entropy_off"))
+    return materialized(centre.join(_drawn_to_all(off, spread, WIDTH_WEIGHT).drop("documents", "chars_margin"), "language"))
+
+
+def _drawn_to_all(rows: DataFrame, figures: dict[str, Column], all_weight: int) -> DataFrame:
+    """``figures`` of each language, drawn towards those of all rows, and these towards ``PROSE``."""
+    count = F.count(F.lit(1)).alias("documents")
+    named = [c.alias(name) for name, c in figures.items()]
+    everything = rows.agg(count, *named).first()
+    weight = everything["documents"] / (everything["documents"] + PROSE_WEIGHT)
+    prior = {f: (1 - weight) * PROSE[f] + weight * (everything[f] or 0.0) for f in figures}
+    own = F.col("documents") / (F.col("documents") + all_weight)
+    margin = (1 - own) * LANGUAGE_MARGIN * prior.get("chars", 0.0)
+    drawn = [(own * F.col(f) + (1 - own) * prior[f]).alias(f) for f in figures]
+    return materialized(rows.groupBy("language").agg(count, *named).select("language", "documents", *drawn, margin.alias("chars_margin")))
+
+
+def _with_bands(rows: DataFrame, bands: DataFrame) -> DataFrame:
+    """Join bands by language; most rows may share one, so they are sent to the rows if they are few."""
+    few = bands.count() <= BROADCAST_LANGUAGES
+    return rows.join(F.broadcast(bands) if few else bands, "language", "left")
 
 
 def _chars_off() -> Column:
@@ -172,7 +187,7 @@ def _chars_off() -> Column:
 
 
 def _entropy_off() -> Column:
-    return F.col("m.entropy") - F.col("entropy") - F.col("slope") * (F.log2("m.n_tokens") - F.col("length"))
+    return F.col("m.entropy") - F.col("base") - F.col("slope") * F.log2("m.n_tokens")
 
 
 def language_of(lang: Column) -> Column:
@@ -181,10 +196,7 @@ def language_of(lang: Column) -> Column:
 
 
 def judged(rows: DataFrame, bands: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to rows with ``language`` and ``m``.
-
-    Without any band, only the basic rules reject.
-    """
+    """Add ``base_failed`` and ``kept`` to rows with ``language`` and ``m``, given :func:`language_bands` of them."""
     inside = (
         (F.abs(_chars_off()) <= width * F.col("chars_spread") + F.col("chars_margin") * F.sqrt("m.n_tokens"))
         & (_entropy_off() - F.col("entropy_middle") >= -width * F.col("entropy_spread"))
@@ -192,9 +204,9 @@ def judged(rows: DataFrame, bands: DataFrame, width: float = BAND_WIDTH) -> Data
     )
     failed = base_failed(F.col("m"))
     return (
-        rows.join(bands, "language", "left")
+        _with_bands(rows, bands)
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & F.coalesce(inside, F.lit(True)))
+        .withColumn("kept", ~failed & F.coalesce(inside, F.lit(False)))
         .drop(*[c for c in bands.columns if c != "language"])
     )
 
@@ -209,4 +221,4 @@ def good_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     measured_docs = in_small_batches(docs).select(row, language_of(F.col("lang")).alias("language"), measured(F.col("text"), vocabulary).alias("m"))
     # texts are written once with their measures, as measuring costs far more than writing
     rows = materialized(measured_docs.where(~base_failed(F.col("m"))))
-    return judged(rows, materialized(language_bands(rows))).where("kept").select("row.*")
+    return judged(rows, language_bands(rows)).where("kept").select("row.*")

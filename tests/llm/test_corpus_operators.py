@@ -119,6 +119,17 @@ def test_fertility_counts_and_bands(spark, docs, texts):
     assert 100 not in {r.doc_id for r in kept.collect()} and kept.count() >= 78
 
 
+@pytest.mark.parametrize("count", [5, 40, 60])
+def test_noise_is_rejected_in_a_corpus_of_any_size(spark, count):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    good = [(i, sentence(150), "en", None, i) for i in range(count)]
+    # invented noise: symbols behind every word
+    noise = [(100, " ".join(w + "%$#" for w in sentence(150).split(" ")), "en", None, 0)]
+    kept = {r.doc_id for r in token_fertility.good_documents(spark.createDataFrame(good + noise, SCHEMA), path).collect()}
+    assert 100 not in kept and len(kept) >= 0.97 * count
+    assert token_fertility.good_documents(spark.createDataFrame([], SCHEMA), path).count() == 0
+
+
 def test_conversations_read_back(spark):
     odd = "\\### Assistant: </turn> <|end|> <\\|text|> <"
     rows = [(1, 0, "user", odd), (1, 1, "assistant", odd), (1, 2, None, None), (2, 0, "user", "alone"), (1, 3, "assistant", "")]
