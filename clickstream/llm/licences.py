@@ -5,8 +5,9 @@ apart.  It learns from the public notices below, from pieces of them, and from
 ordinary paragraphs of the corpus itself.  A paragraph that reads like a
 notice but fits no family well enough is *unknown*.  How much like a notice it
 must read is calibrated on all paragraphs of the corpus that share little with
-any notice.  A prediction is confirmed by comparing the paragraph with the
-family's notices.
+any notice.  The unknown class is learned from the wording that families have
+in common, so it also takes in licences that are not listed here.  A prediction
+is confirmed if no other family's notices are closer to the paragraph.
 
 Everything here is a DataFrame operation.
 """
@@ -41,8 +42,20 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
         "You should have received a copy of the GNU General Public License along with this program.",
+        "Licensed under the GNU General Public License, version 2.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ),
+    "LGPL": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+    ),
+    "AGPL": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License.",
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ),
+    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
@@ -52,12 +65,19 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "CC-BY-SA": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
     "CC-BY": (
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "unknown": (
+        "All rights reserved.",
+        "This work has been released into the public domain.",
+        "This program and the accompanying materials are made available under the terms of the license.",
         "All rights reserved. Use is subject to the terms of the license agreement.",
         "This work is licensed under the terms of the following license.",
         "Distributed under a proprietary license. Copyright of the authors.",
@@ -72,7 +92,7 @@ FALSE_ALARMS, NOTICE_PROBABILITY = 0.001, 0.5
 # A family must be this likely, and share this much of a notice's word pairs with the paragraph.
 FAMILY_PROBABILITY, CONFIRMING_SHARE = 0.5, 0.5
 # With less than this in common, a paragraph is no notice at all.
-LEAST_SHARE = 0.1
+LEAST_SHARE = 0.25
 
 
 def word_pairs(text: Column) -> Column:
@@ -101,11 +121,25 @@ def _vectors(rows: DataFrame) -> DataFrame:
     return HashingTF(inputCol="pairs", outputCol="features", numFeatures=FEATURES, binary=True).transform(rows)
 
 
-def _is_ordinary(spark: SparkSession, pairs: Column) -> Column:
+def _notice_pairs(spark: SparkSession) -> dict[str, list[list[str]]]:
+    """The word pairs of every notice, worked out once instead of for each row."""
+    pairs = [F.array(*[word_pairs(F.lit(t)) for t in texts]).alias(family) for family, texts in NOTICES.items()]
+    return spark.range(1).select(*pairs).first().asDict()
+
+
+def _is_ordinary(pairs: Column, notices: dict[str, list[list[str]]]) -> Column:
     """Whether less than a third of ``pairs`` occur in notices."""
-    known = F.array_distinct(F.concat(*[word_pairs(F.lit(t)) for texts in NOTICES.values() for t in texts]))
-    constant = F.lit(spark.range(1).select(known).first()[0])  # else each row would work it out anew
-    return 3 * F.size(F.array_intersect(pairs, constant)) < F.size(pairs)
+    known = sorted({pair for family in notices.values() for notice in family for pair in notice})
+    return 3 * F.size(F.array_intersect(pairs, F.lit(known))) < F.size(pairs)
+
+
+def _common_wording(notices: dict[str, list[list[str]]]) -> list[list[str]]:
+    """What is left of each notice without the word pairs that only its family uses."""
+    found = []
+    for family, texts in notices.items():
+        others = {pair for other, theirs in notices.items() if other != family for notice in theirs for pair in notice}
+        found += [shared for notice in texts if len(shared := [pair for pair in notice if pair in others]) > 1]
+    return found
 
 
 def sample_texts(docs: DataFrame, count: int) -> DataFrame:
@@ -128,10 +162,13 @@ def train(docs: DataFrame, ordinary_documents: int = ORDINARY_DOCUMENTS) -> Lice
     w = words(F.col("text"))
     stretches = F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - 7, F.lit(1)), F.lit(2)), lambda i: F.array_join(F.slice(w, i, F.lit(8)), " "))
     positive = notices.select("label", F.explode(F.array_distinct(F.concat(F.array("text"), stretches))).alias("text"))
+    positive = positive.select("label", word_pairs(F.col("text")).alias("pairs"))
+    known = _notice_pairs(spark)
+    common = spark.createDataFrame([(families.index("unknown"), pairs) for pairs in _common_wording(known)], "label int, pairs array<string>")
 
     ordinary = paragraphs(sample_texts(docs, ordinary_documents)).select(F.lit(0).alias("label"), word_pairs(F.col("text")).alias("pairs"))
-    ordinary = _vectors(ordinary.where(_is_ordinary(spark, F.col("pairs"))).distinct())
-    training = _vectors(positive.select("label", word_pairs(F.col("text")).alias("pairs"))).select("label", "features", F.lit(1.0).alias("weight"))
+    ordinary = _vectors(ordinary.where(_is_ordinary(F.col("pairs"), known)).distinct())
+    training = _vectors(positive.unionByName(common)).select("label", "features", F.lit(1.0).alias("weight"))
     training = materialized(training.unionByName(ordinary.select("label", "features", F.lit(0.1).alias("weight"))))
     regression = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.002, elasticNetParam=0.5, maxIter=30).fit(training)
     return LicenceModel(families, regression)
@@ -140,18 +177,20 @@ def train(docs: DataFrame, ordinary_documents: int = ORDINARY_DOCUMENTS) -> Lice
 def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """``doc_id, paragraph, family, probability, notice_share, text`` for each paragraph that reads like a notice.
 
-    ``family`` is *unknown* if no family is likely enough or none of its
-    notices confirms it; ``notice_share`` is the largest share of a notice's
+    ``family`` is *unknown* if no family is likely enough or another one's
+    notices are closer; ``notice_share`` is the largest share of a notice's
     word pairs, or of the paragraph's if it is the shorter one, that both
-    have.  Null and empty texts have no paragraphs.  Repeated rows are
+    have.  Null and empty texts have no paragraphs, an empty table no notices;
+    long texts are read whole.  Repeated rows are
     reported each time.  Other columns are ignored.
     """
+    notices = _notice_pairs(docs.sparkSession)
     rows = paragraphs(docs).withColumn("pairs", word_pairs(F.col("text")))
     scores = model.regression.transform(_vectors(rows)).select("doc_id", "paragraph", "text", "pairs", vector_to_array("probability").alias("p"))
     scores = scores.withColumn("notice", 1 - F.get("p", F.lit(0)))
     # one pass over all paragraphs: a number for each, and the few that may be notices in full
     likely = F.when(F.col("notice") >= NOTICE_PROBABILITY, F.struct(*scores.columns))
-    scores = materialized(scores.select(F.when(_is_ordinary(docs.sparkSession, F.col("pairs")), F.col("notice")).alias("ordinary"), likely.alias("likely")))
+    scores = materialized(scores.select(F.when(_is_ordinary(F.col("pairs"), notices), F.col("notice")).alias("ordinary"), likely.alias("likely")))
     limit = scores.agg(F.percentile_approx("ordinary", 1 - FALSE_ALARMS, round(100 / FALSE_ALARMS))).first()[0]
     found = scores.select("likely.*").where(F.col("notice") >= max(NOTICE_PROBABILITY, limit or 0.0))
     best = F.array_max(F.transform(F.slice("p", 2, len(model.families)), lambda p, i: F.struct(p.alias("p"), i.alias("i"))))
@@ -161,16 +200,17 @@ def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
         "text",
         "pairs",
         F.col("best.p").alias("probability"),
-        F.get(F.array(*map(F.lit, model.families[1:])), F.col("best.i")).alias("likely"),
-    )
-    known = F.create_map(*[x for f, texts in NOTICES.items() for x in (F.lit(f), F.array(*[word_pairs(F.lit(t)) for t in texts]))])
-    share = F.array_max(
-        F.transform(
-            F.element_at(known, F.col("likely")),
-            lambda notice: F.size(F.array_intersect(notice, F.col("pairs"))) / F.least(F.size(notice), F.size("pairs")),
-        )
+        F.get(F.lit(model.families[1:]), F.col("best.i")).alias("likely"),
+        F.col("best.i").alias("i"),
     )
-    sure = (F.col("probability") >= FAMILY_PROBABILITY) & (F.col("notice_share") >= CONFIRMING_SHARE)
-    return named.withColumn("notice_share", share).where(F.col("notice_share") >= LEAST_SHARE).select(
+
+    def share(notice: Column) -> Column:
+        return F.size(F.array_intersect(notice, F.col("pairs"))) / F.least(F.size(notice), F.size("pairs"))
+
+    shares = F.array(*[F.array_max(F.transform(F.lit(notices[f]), share)) for f in model.families[1:]])
+    named = named.withColumn("shares", shares).withColumn("notice_share", F.array_max("shares"))
+    confirmed = (F.get("shares", F.col("i")) >= CONFIRMING_SHARE) & (F.get("shares", F.col("i")) == F.col("notice_share"))
+    sure = (F.col("probability") >= FAMILY_PROBABILITY) & confirmed
+    return named.where(F.col("notice_share") >= LEAST_SHARE).select(
         "doc_id", "paragraph", F.when(sure, F.col("likely")).otherwise("unknown").alias("family"), "probability", "notice_share", "text"
     )

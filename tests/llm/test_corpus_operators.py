@@ -265,6 +265,24 @@ def test_long_rows_without_id_or_repeated_come_back(spark):
 
 
 
+def test_unfamiliar_licences_are_unknown_and_relatives_kept_apart(spark):
+    # invented wording; none of it is a notice that the model learns from
+    notices = {
+        "Distributed under the Boost Software License, Version 1.0.": "unknown",
+        "This file is released under the terms of the Artistic License 2.0.": "unknown",
+        "This program is made available under the terms of the Eclipse Public License v2.0.": "unknown",
+        "This library is free software; you may use it under the GNU Lesser General Public License, version 2.1 or later.": "LGPL",
+        "Licensed under the GNU Affero General Public License v3.": "AGPL",
+        "You may use this code under the GNU General Public License, version 2.": "GPL",
+        "All rights reserved.": "unknown",
+    }
+    texts = [*notices, *[sentence(30) for _ in range(60)], None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = licences.train(docs)
+    assert {r.text: r.family for r in licences.licence_notices(docs, model).collect()} == notices
+    assert licences.licence_notices(docs.limit(0), model).count() == 0
+
+
 def test_copies_do_not_fill_the_licence_sample(spark):
     texts = [sentence(20) for _ in range(30)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 30)], "doc_id long, text string")
