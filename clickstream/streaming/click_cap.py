@@ -1,6 +1,6 @@
 """The daily click cap as a continuous job, with its counters in Spark's state store.
 
-Every user's clicks on an ad on one UTC day have a counter.  A timer frees it
+Every user's clicks on an ad on one UTC day have a counter.  A timer frees them
 once the day is over by the stream's clock and leaves the day's total in the
 output, so a click that comes even later still gets its right number: it is
 written without one and numbered from that total when the clicks are read.
@@ -25,16 +25,23 @@ MS_PER_DAY = 86_400_000
 # A day's counters stay this long after midnight.
 GRACE_MS = 3_600_000
 
+# The counters of a day are dealt into this many groups.
+COUNTER_GROUPS = 256
+
+_COUNTER = ["user_id", "ad_id"]
 _DETAILS = ["province", "city"]
 _NUMBERED = "seq bigint, user_id bigint, ad_id bigint, daynum bigint, province string, city string, micros bigint, click_no bigint"
+_NUMBERED_COLUMNS = [column.split()[0] for column in _NUMBERED.split(", ")]
 CAPPED_SCHEMA = "seq bigint, user_id bigint, ad_id bigint, day date, province string, city string, ts timestamp, click_no bigint, status string"
 
 
-class ClickCounter(StatefulProcessor):
-    """Numbers the clicks of one user on one ad on one day, in the order of ``seq``.
+class ClickCounters(StatefulProcessor):
+    """Numbers the clicks of each user on each ad on one day, in the order of ``seq``.
 
-    Needs all of the counter's rows of a micro-batch at once, so the size of a
-    micro-batch bounds its memory.
+    Looks after all counters of one day and group, as most count only a few
+    clicks and a call for each would take longer than the counting.  Needs the
+    group's rows of a micro-batch at once, so the size of a micro-batch bounds
+    its memory.
     """
 
     def __init__(self, grace_ms: int = GRACE_MS) -> None:
@@ -42,28 +49,35 @@ class ClickCounter(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
-        self._count = handle.getValueState("count", "clicks bigint")
+        # every micro-batch appends what it counted
+        self._counted = handle.getListState("counted", "user_ids array<bigint>, ad_ids array<bigint>, clicks array<bigint>")
+
+    def _totals(self) -> pd.DataFrame:
+        parts = [pd.DataFrame(dict(zip([*_COUNTER, "total"], part)), dtype="int64") for part in self._counted.get()]
+        return pd.concat(parts).groupby(_COUNTER, as_index=False).sum()
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         clicks = pd.concat(list(rows), ignore_index=True).sort_values("seq", ignore_index=True)
-        over = (key[2] + 1) * MS_PER_DAY + self._grace_ms
-        known = self._count.exists()
+        over = (key[0] + 1) * MS_PER_DAY + self._grace_ms
+        known = self._counted.exists()
         if not known and over <= timerValues.getCurrentWatermarkInMs():
-            yield clicks.assign(click_no=pd.array([pd.NA] * len(clicks), "Int64"))
+            yield clicks.assign(click_no=pd.array([pd.NA] * len(clicks), "Int64"))[_NUMBERED_COLUMNS]
             return
-        before = self._count.get()[0] if known else 0
-        if not known:
+        counters = clicks.groupby(_COUNTER)
+        click_no = counters.cumcount() + 1
+        if known:
+            click_no += clicks[_COUNTER].merge(self._totals(), "left", _COUNTER)["total"].fillna(0).astype("int64")
+        else:
             self._handle.registerTimer(over)
-        self._count.update((before + len(clicks),))
-        yield clicks.assign(click_no=pd.array(range(before + 1, before + 1 + len(clicks)), "Int64"))
+        fresh = counters.size().reset_index(name="total")
+        self._counted.appendList([tuple(fresh[column].tolist() for column in fresh)])
+        yield clicks.assign(click_no=click_no.astype("Int64"))[_NUMBERED_COLUMNS]
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        total = self._count.get()[0]
-        self._count.clear()
-        nothing = pd.array([pd.NA], "Int64")
-        yield pd.DataFrame(
-            {"seq": nothing, "user_id": [key[0]], "ad_id": [key[1]], "daynum": [key[2]], "province": [None], "city": [None], "micros": nothing, "click_no": [total]}
-        )
+        totals = self._totals().rename(columns={"total": "click_no"})
+        self._counted.clear()
+        nothing = pd.array([pd.NA] * len(totals), "Int64")
+        yield totals.assign(seq=nothing, daynum=key[0], province=None, city=None, micros=nothing)[_NUMBERED_COLUMNS]
 
     def close(self) -> None:
         pass
@@ -92,7 +106,8 @@ def capped_stream(clicks: DataFrame, max_count: int = DEFAULT_MAX_COUNT, grace_m
     timed = clicks.withColumn("clock", clock).withWatermark("clock", "0 seconds")
     # without the clock among the columns Spark drops no row for being late
     keyed = timed.select("seq", "user_id", "ad_id", F.unix_date(utc_day("ts")).cast("long").alias("daynum"), *_DETAILS, F.unix_micros("ts").alias("micros"))
-    numbered = keyed.groupBy("user_id", "ad_id", "daynum").transformWithStateInPandas(ClickCounter(grace_ms), _NUMBERED, "append", "eventTime")
+    keyed = keyed.withColumn("counter_group", F.pmod(F.hash(*_COUNTER), F.lit(COUNTER_GROUPS)))
+    numbered = keyed.groupBy("daynum", "counter_group").transformWithStateInPandas(ClickCounters(grace_ms), _NUMBERED, "append", "eventTime")
     day, ts = F.date_from_unix_date(F.col("daynum").cast("int")), F.timestamp_micros("micros")
     return numbered.select("seq", "user_id", "ad_id", day.alias("day"), *_DETAILS, ts.alias("ts"), "click_no", _status(max_count).alias("status"))
 

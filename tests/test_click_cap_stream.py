@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 
 from clickstream.streaming import jobs
-from clickstream.streaming.click_cap import CAPPED_SCHEMA, capped_clicks
+from clickstream.streaming.click_cap import CAPPED_SCHEMA, COUNTER_GROUPS, capped_clicks
 from clickstream.streaming.replay import new_run_folder
+from clickstream.streaming.stateful import rocksdb_state
 
 DAY = 86_400
 FIRST_DAY = 1_709_510_400
@@ -61,3 +62,15 @@ def test_a_second_run_in_the_same_folder_goes_on(spark, tmp_path, clicks):
         assert labels(found) == list(expected(clicks[:known], 4))
     warnings = jobs.ad_blacklist_warnings_stream(spark, data, max_count=4, run=run)
     assert sorted(r.seq for r in warnings.collect()) == [s for s, _, status in expected(clicks, 4) if status == "warn"]
+
+
+def test_counters_of_a_day_share_state(spark, tmp_path):
+    """Many users with one or two clicks each take a bounded number of state entries, and keep their own numbers."""
+    data, run = str(tmp_path), new_run_folder(spark, "cap-groups")
+    clicks = [(user % 700, 7, FIRST_DAY + user) for user in range(1_000)]
+    write_clicks(spark, data, clicks)
+    table = spark.read.schema(CAPPED_SCHEMA).parquet(jobs.cap_clicks(spark, data, run, max_count=1, chunks=2))
+    assert labels(capped_clicks(table, 1)) == list(expected(clicks, 1))
+    with rocksdb_state(spark):
+        state = spark.read.format("statestore").option("stateVarName", "counted").load(f"{run}/checkpoint")
+        assert 0 < state.select("key").distinct().count() <= COUNTER_GROUPS
