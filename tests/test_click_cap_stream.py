@@ -74,3 +74,14 @@ def test_counters_of_a_day_share_state(spark, tmp_path):
     with rocksdb_state(spark):
         state = spark.read.format("statestore").option("stateVarName", "counted").load(f"{run}/checkpoint")
         assert 0 < state.select("key").distinct().count() <= COUNTER_GROUPS
+
+
+def test_state_has_about_a_partition_per_core(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        with rocksdb_state(spark):
+            assert int(spark.conf.get("spark.sql.shuffle.partitions")) == max(spark.sparkContext.defaultParallelism, 8)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
