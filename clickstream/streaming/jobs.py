@@ -37,6 +37,9 @@ LOGIN_SCHEMA = "seq bigint, user_id bigint, ip string, event_type string, ts tim
 # A micro-batch has room for 2^36 messages.
 BATCH_BITS = 36
 
+# Page windows that share an entry of the state; with a slide of 5 s they span 80 s.
+SHARED_PAGE_WINDOWS = 16
+
 _PARSERS = {
     "behavior_msgs": ingest.parse_user_behavior,
     "access_lines": ingest.parse_access_log,
@@ -161,7 +164,7 @@ def hot_pages_topn_stream(
 ) -> DataFrame:
     """Top urls per 10 min / 5 s window, revised by accepted late requests."""
     folder = run or new_run_folder(spark, "hot_pages_topn_stream")
-    job = WindowRanking(spark, folder, "url", "string", top_n, 600_000, 5_000, delay_ms, lateness_ms)
+    job = WindowRanking(spark, folder, "url", "string", top_n, 600_000, 5_000, delay_ms, lateness_ms, shared=SHARED_PAGE_WINDOWS)
     return _replayed_ranking(job, data_dir, "access_lines", chunks)
 
 
