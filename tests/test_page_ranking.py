@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 from clickstream.operators.ranking import sliding_window_topn
+from clickstream.plans import jobs
 
 SIZE, SLIDE = 600, 50
 
@@ -37,3 +38,8 @@ def test_ranking_equals_brute_force_with_ties_gaps_and_nulls(spark):
 def test_empty_input_has_no_ranking(spark):
     frame = spark.createDataFrame([], "url string, ms long")
     assert sliding_window_topn(frame, "url", 3, "ms", SIZE, SLIDE).count() == 0
+
+
+def test_item_ranking_drops_rare_items_before_it_sorts_windows(spark, small_dir):
+    plan = jobs.hot_items_topn(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_bound" in plan and "broadcast" in plan
