@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstream.operators.lateness import first_kept_window
-from clickstream.operators.ranking import window_topn
-from clickstream.operators.windows import sliding_window_counts
+from clickstream.operators.ranking import BOUND_WINDOWS, sliding_window_topn
+from clickstream.operators.windows import expanded_runs, runs_by_block, sliding_window_runs
 
 
 def ranking_revisions(
@@ -40,7 +40,6 @@ def ranking_revisions(
     rows = rows.withColumn("_on_time_from", on_time_from).withColumn(
         "_late_from", first_kept_window(wm, lateness_ms, slide_ms)
     )
-    on_time = sliding_window_counts(rows, [key], "event_ms", size_ms, slide_ms, first_index="_on_time_from")
     first_b = F.floor(F.col("event_ms") / slide_ms) + 1
     last_b = F.least(F.floor((F.col("event_ms") + size_ms) / slide_ms), F.col("_on_time_from") - 1)
     late = (
@@ -50,6 +49,11 @@ def ranking_revisions(
         .select("seq", key, F.explode(F.sequence(F.col("_lo"), last_b)).alias("_b"))
         .withColumn("window_end", F.col("_b") * F.lit(slide_ms))
     )
+    # on-time counts are spelled out only near the windows where the same key comes late
+    runs = sliding_window_runs(rows, [key], "event_ms", size_ms, slide_ms, first_index="_on_time_from")
+    touched = late.select(key, F.floor(F.col("_b") / BOUND_WINDOWS).alias("_block")).distinct()
+    near = runs_by_block(runs, [key], BOUND_WINDOWS).join(touched, [key, "_block"], "left_semi")
+    on_time = expanded_runs(near, [key], slide_ms)
     late = late.join(on_time.withColumnRenamed("cnt", "_base"), ["window_end", key], "left")
     w_key = Window.partitionBy("window_end", key).orderBy("seq")
     late = late.select(
@@ -59,7 +63,7 @@ def ranking_revisions(
         key,
         (F.coalesce(F.col("_base"), F.lit(0)) + F.row_number().over(w_key)).alias("cnt"),
     )
-    first = window_topn(on_time, key, top_n)
+    first = sliding_window_topn(rows, key, top_n, "event_ms", size_ms, slide_ms, first_index="_on_time_from")
     revised = late.select("window_end").distinct()
     seeds = first.join(revised, "window_end", "left_semi").select(
         "window_end", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("seq"), key, "cnt"
@@ -68,11 +72,12 @@ def ranking_revisions(
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         window_end = int(pdf["window_end"].iloc[0])
-        top = {r[key]: int(r["cnt"]) for _, r in pdf[pdf["kind"] == 0].iterrows()}
+        seeded = pdf[pdf["kind"] == 0]
+        top = dict(zip(seeded[key], seeded["cnt"].tolist()))
         out = []
         late_rows = pdf[pdf["kind"] == 1].sort_values("seq")
-        for revision, (_, r) in enumerate(late_rows.iterrows(), start=1):
-            top[r[key]] = int(r["cnt"])
+        for revision, (k, cnt) in enumerate(zip(late_rows[key], late_rows["cnt"].tolist()), start=1):
+            top[k] = cnt
             ranked = sorted(top.items(), key=lambda kv: (-kv[1], kv[0]))[:top_n]
             top = dict(ranked)
             out += [(window_end, revision, rank, k, c) for rank, (k, c) in enumerate(ranked, start=1)]
