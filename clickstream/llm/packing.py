@@ -28,7 +28,7 @@ END_ID = 1
 # About 4,000 full sequences, packed in one task.
 GROUP_TOKENS = 1 << 24
 # Words whose ids a Python worker remembers, and how long they may be.
-MEMORY_WORDS, MEMORY_CHARS = 100_000, 40
+MEMORY_WORDS, MEMORY_CHARS = 500_000, 40
 
 # Characters that str.split() takes for white space and the tokenizer doesn't.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -55,6 +55,7 @@ class WordIds(dict):
     def __init__(self, path: str) -> None:
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
+        self._merges = self._tokenizer.model
         self._letters = _byte_letters()
 
     def __missing__(self, word: str) -> bytes:
@@ -64,10 +65,10 @@ class WordIds(dict):
         if word[-1] in ".," and word[:-1].isalpha() and word[:-1].lower().isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and word.isalpha():
-            ids = self._packed([t.id for t in self._tokenizer.model.tokenize(word.lower())])
+            ids = self._packed([t.id for t in self._merges.tokenize(word.lower())])
         elif word.islower() and word.isalpha() and "À" <= max(word) <= "ſ":
             spelled = word.encode().decode("latin-1").translate(self._letters)
-            ids = self._packed([t.id for t in self._tokenizer.model.tokenize(spelled)])
+            ids = self._packed([t.id for t in self._merges.tokenize(spelled)])
         else:
             ids = self.whole(word)
         if len(word) <= MEMORY_CHARS:
