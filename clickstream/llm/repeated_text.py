@@ -13,9 +13,10 @@ only pieces with equal anchors need comparing:
   over them finds what they share (:mod:`clickstream.llm.suffix_array`);
 * where more than ``BUCKET_PIECES`` different pieces share an anchor, as around
   a common phrase, each is compared with the first of them.  What this leaves
-  open falls into smaller groups with longer anchors.  If one of them is still
-  too large, its windows are counted by their hashes, which needs no group of
-  pieces in one place.
+  open falls into smaller groups with longer anchors, and those that are still
+  too large are divided again.  If some are left after ``DIVISIONS`` times,
+  their windows are counted by their hashes, which needs no group of pieces in
+  one place.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from clickstream.llm.suffix_array import common_prefixes, suffix_array
 
 SPAN_BYTES = 200
 BUCKET_PIECES = 1000
+DIVISIONS = 8
 
 # Long texts are cut into pieces this many windows at a time; places fit the low bits of a hash.
 _WINDOWS = 1 << 20
@@ -216,13 +218,13 @@ def common_part(piece: dict, other: dict) -> tuple[int, int]:
     return (differs[middle - 1] + 1 if middle else low), (differs[middle] if middle < len(differs) else high)
 
 
-def _opened(piece: dict, first: dict, span: int) -> Iterator[tuple]:
+def _opened(group: int, piece: dict, first: dict, span: int) -> Iterator[tuple]:
     """``piece`` after a comparison with the first one around its anchor: rows of ``_OPENED``.
 
     A span that both share is found for both.  Every other window holds the
     nearest byte, on one side of the anchor, in which the two differ.  So do
     all windows equal to it, and the bytes from there to the anchor's other
-    end are a longer anchor for them.
+    end are a longer anchor for them, within their ``group``.
     """
     if piece == first:
         return
@@ -232,14 +234,14 @@ def _opened(piece: dict, first: dict, span: int) -> Iterator[tuple]:
         yield None, doc, start + begin, end - begin, None, None
         yield None, first["doc_id"], first["start"] + begin - lead + first["lead"], end - begin, None, None
     last = len(text) - span
-    anchor = text[lead : lead + anchor_bytes(span)]
+    anchor, seed = text[lead : lead + anchor_bytes(span)], group % (1 << 64)
     if begin > 0:
         left = text[: min(begin - 1, last) + span]
-        yield xxhash.xxh3_64_intdigest(b"<" + text[begin - 1 : lead] + anchor) >> 1, doc, start, len(left), lead, left
+        yield xxhash.xxh3_64_intdigest(b"<" + text[begin - 1 : lead] + anchor, seed) >> 1, doc, start, len(left), lead, left
     inside = max(begin, end - span + 1)
     if end < len(text) and inside <= last:
         right = text[inside:]
-        yield xxhash.xxh3_64_intdigest(b">" + text[lead : end + 1]) >> 1, doc, start + inside, len(right), lead - inside, right
+        yield xxhash.xxh3_64_intdigest(b">" + text[lead : end + 1], seed) >> 1, doc, start + inside, len(right), lead - inside, right
 
 
 _OPENED = "anchor long, doc_id long, start long, length long, lead int, bytes binary"
@@ -251,12 +253,12 @@ def _with_longer_anchors(pieces: DataFrame, span: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("lead", pa.int32()), ("bytes", pa.binary())])
         for batch in batches:
-            rows = [row for piece, first in zip(*(c.to_pylist() for c in batch.columns)) for row in _opened(piece, first, span)]
+            rows = [row for members in zip(*(c.to_pylist() for c in batch.columns)) for row in _opened(*members, span)]
             yield pa.RecordBatch.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
 
     piece = F.struct("doc_id", "start", "lead", "bytes")
     firsts = pieces.groupBy("anchor").agg(F.min(piece).alias("first"))
-    return pieces.select("anchor", piece.alias("piece")).join(firsts, "anchor").select("piece", "first").mapInArrow(run, _OPENED)
+    return pieces.select("anchor", piece.alias("piece")).join(firsts, "anchor").select("anchor", "piece", "first").mapInArrow(run, _OPENED)
 
 
 def _shared_windows(pieces: DataFrame, span: int) -> DataFrame:
@@ -313,14 +315,20 @@ def repeated_spans(texts: DataFrame, span: int = SPAN_BYTES, bucket_pieces: int
     compared = kinds.join(different, "anchor").select("anchor", "kinds", "piece.*").join(texts, "doc_id")
     fields = ["anchor", "kinds", "doc_id", "start", "lead"]
     compared = compared.select(*fields, bytes_)
-    opened = written(_with_longer_anchors(compared.where(F.col("kinds") > bucket_pieces), span))
-    groups = opened.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    longer = opened.join(groups, "anchor").select(*fields, "bytes")
     few = F.col("kinds") <= bucket_pieces
-    parts = _shared_in_buckets(compared.where(few).unionByName(longer.where(few)), span)
-    often = _shared_windows(longer.where(~few), span)
-    firsts = opened.where("anchor IS NULL").select(*found).distinct()
-    return reduce(DataFrame.unionByName, [inside, whole, firsts, parts, often])
+    small, large, firsts = [compared.where(few)], compared.where(~few), []
+    for _ in range(DIVISIONS):
+        opened = written(_with_longer_anchors(large, span))
+        firsts.append(opened.where("anchor IS NULL").select(*found).distinct())
+        groups = opened.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+        longer = opened.join(groups, "anchor").select(*fields, "bytes")
+        small.append(longer.where(few))
+        large = longer.where(~few)
+        if groups.where(~few & F.col("anchor").isNotNull()).isEmpty():
+            break
+    parts = _shared_in_buckets(reduce(DataFrame.unionByName, small), span)
+    often = _shared_windows(large, span)
+    return reduce(DataFrame.unionByName, [inside, whole, *firsts, parts, often])
 
 
 def without_repeats(docs: DataFrame, span: int = SPAN_BYTES, bucket_pieces: int = BUCKET_PIECES) -> DataFrame:

@@ -5,6 +5,7 @@ import time
 from collections import Counter
 
 import pytest
+from clickstream.llm import repeated_text
 from clickstream.llm.repeated_text import without_repeats
 from clickstream.llm.suffix_array import common_prefixes, suffix_array
 from hypothesis import given, settings
@@ -81,3 +82,15 @@ def test_long_texts_are_cut_in_parts(spark, monkeypatch):
             whole.setdefault(text, set()).update(range(start, start + length))
             assert 0 <= lead <= length - repeated_text.anchor_bytes(12)
     assert len(whole) > 20
+
+
+def test_large_groups_are_divided_until_they_are_small(spark, monkeypatch):
+    """Many texts with one phrase in common and other letters around it; no window is left to be counted by its hash."""
+    left = []
+    by_hash = repeated_text._shared_windows
+    monkeypatch.setattr(repeated_text, "_shared_windows", lambda pieces, span: left.append(pieces.count()) or by_hash(pieces, span))
+    draw = random.Random(3)
+    around = lambda: "".join(draw.choices("abc", k=30))
+    docs = spark.createDataFrame([(i, around() + "the phrase that all share" + around()) for i in range(300)], "doc_id long, text string")
+    without_repeats(docs, 40, 20).collect()
+    assert left == [0]
