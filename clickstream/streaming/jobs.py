@@ -37,8 +37,9 @@ LOGIN_SCHEMA = "seq bigint, user_id bigint, ip string, event_type string, ts tim
 # A micro-batch has room for 2^36 messages.
 BATCH_BITS = 36
 
-# Page windows that share an entry of the state; with a slide of 5 s they span 80 s.
+# Windows that share an entry of the state: pages slide by 5 s, so theirs span 80 s; those of items span half an hour.
 SHARED_PAGE_WINDOWS = 16
+SHARED_ITEM_WINDOWS = 6
 
 _PARSERS = {
     "behavior_msgs": ingest.parse_user_behavior,
@@ -104,7 +105,8 @@ def item_ranking_job(
     spark: SparkSession, folder: str, top_n: int = 5, delay_ms: int = 500, lateness_ms: int = 5_000
 ) -> WindowRanking:
     """The most viewed items per hour, every five minutes, with all that the job writes in ``folder``."""
-    return WindowRanking(spark, folder, "item_id", "bigint", top_n, 3_600_000, 300_000, delay_ms, lateness_ms, F.col("behavior") == "pv")
+    views = F.col("behavior") == "pv"
+    return WindowRanking(spark, folder, "item_id", "bigint", top_n, 3_600_000, 300_000, delay_ms, lateness_ms, views, SHARED_ITEM_WINDOWS)
 
 
 def fed_by_topic(job: WindowRanking, messages: DataFrame) -> DataStreamWriter:

@@ -70,6 +70,13 @@ def test_page_windows_share_entries(spark, small_dir):
     assert 0 < gained.entries * 4 < gained.windows
 
 
+def test_item_windows_share_entries(spark, small_dir):
+    run = new_run_folder(spark, "shared-item-windows")
+    jobs.hot_items_topn_stream(spark, small_dir, chunks=1, run=run)
+    gained = spark.read.parquet(f"{run}/gains").agg(F.count("*").alias("entries"), F.sum(F.col("run_end") - F.col("run_start")).alias("windows")).first()
+    assert 0 < gained.entries * 2 < gained.windows
+
+
 def test_restart_loses_and_repeats_nothing(spark, small_dir):
     raw = read_table(spark, small_dir, "behavior_msgs")
     run = new_run_folder(spark, "restart-test")
