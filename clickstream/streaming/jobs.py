@@ -241,8 +241,7 @@ def ad_clicks_by_province_stream(
     query = spark.readStream.schema(CAPPED_SCHEMA).parquet(clicks).writeStream.foreachBatch(count)
     query.option("checkpointLocation", f"{run}/counts-checkpoint").trigger(availableNow=True).start().awaitTermination()
     job.finish()
-    counts = job.latest("counts", ["window_end", "province"])
-    return counts.select(format_window_end("window_end").alias("window_end"), "province", "cnt")
+    return job.settled("counts").select(format_window_end("window_end").alias("window_end"), "province", "cnt")
 
 
 def printed_warnings(

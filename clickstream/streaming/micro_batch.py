@@ -147,6 +147,12 @@ class MicroBatchJob:
         ).withColumn("attempt", F.col("attempt").cast("string"))
         return rows.join(commits.select("batch_id", "attempt", "final"), ["batch_id", "final", "attempt"], "left_semi")
 
+    def settled(self, name: str) -> DataFrame:
+        """Output ``name`` of a step that emits each row once, or again after an end of input that wasn't the last."""
+        done = self._committed()
+        rows = self.output(name).where(~F.col("final") | (F.col("batch_id") == (done[-1][0] if done else -1)))
+        return rows.drop("batch_id", "final", "attempt")
+
     def latest(self, name: str, key: list[str]) -> DataFrame:
         """Output ``name`` as a table: for each ``key``, the rows of its latest emission."""
         rows = self.output(name).withColumn("_emit", F.col("batch_id") * 2 + F.col("final").cast("int"))

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from clickstream.sources.sinks import list_children
 from clickstream.streaming import jobs
 from clickstream.streaming.click_cap import CAPPED_SCHEMA, COUNTER_GROUPS, capped_clicks
 from clickstream.streaming.replay import new_run_folder
@@ -64,6 +65,24 @@ def test_a_second_run_in_the_same_folder_goes_on(spark, tmp_path, clicks):
     assert sorted(r.seq for r in warnings.collect()) == [s for s, _, status in expected(clicks, 4) if status == "warn"]
 
 
+def test_only_the_last_chunk_is_followed_by_an_empty_batch(spark, tmp_path, clicks):
+    run = new_run_folder(spark, "cap-batches")
+    write_clicks(spark, str(tmp_path), clicks)
+    jobs.cap_clicks(spark, str(tmp_path), run, chunks=3)
+    assert len([name for name in list_children(spark, f"{run}/checkpoint/commits") if name.isdigit()]) <= 4
+
+
+def test_province_counts_go_on_after_an_end_of_input(spark, tmp_path, clicks):
+    data, run = str(tmp_path), new_run_folder(spark, "province-restart")
+    for known in (25, 60):
+        write_clicks(spark, data, clicks[:known])
+        found = jobs.ad_clicks_by_province_stream(spark, data, max_count=4, chunks=1, run=run)
+    whole = jobs.ad_clicks_by_province_stream(spark, data, max_count=4, chunks=1)
+    assert sorted(found.collect()) == sorted(whole.collect())
+    # every window is written once, so nothing needs sorting to find its latest count
+    assert "Window [" not in found._jdf.queryExecution().toString()
+
+
 def test_counters_of_a_day_share_state(spark, tmp_path):
     """Many users with one or two clicks each take a bounded number of state entries, and keep their own numbers."""
     data, run = str(tmp_path), new_run_folder(spark, "cap-groups")
