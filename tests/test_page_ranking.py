@@ -43,3 +43,10 @@ def test_empty_input_has_no_ranking(spark):
 def test_item_ranking_drops_rare_items_before_it_sorts_windows(spark, small_dir):
     plan = jobs.hot_items_topn(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "_bound" in plan and "broadcast" in plan
+
+
+def test_change_points_are_sorted_in_as_many_partitions_as_set(spark, small_dir):
+    """Spark would join them by their size in transit, a small part of what they take in memory."""
+    plan = jobs.leaderboard(spark, small_dir)._jdf.queryExecution().toString()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    assert f", {partitions}), REPARTITION_BY_NUM" in plan
